@@ -22,3 +22,9 @@ def events_of_type(events: DataFrame, event_type: str) -> DataFrame:
 def terminal_events(events: DataFrame) -> DataFrame:
     """Purchases and discards: the events that close a cart and carry its final list."""
     return events.where(F.col("type").isin(*TERMINAL_TYPES))
+
+
+# DuckDB statements of the filters, used to test them.
+TYPED_EVENTS_SQL = "SELECT * FROM cart_events WHERE type IS NOT NULL"
+ADDED_EVENTS_SQL = "SELECT * FROM cart_events WHERE type = 'productAdded'"
+TERMINAL_EVENTS_SQL = "SELECT * FROM cart_events WHERE type IN ('cartBuy', 'cartDiscard')"

@@ -46,3 +46,28 @@ def stream_payload_issues(records: DataFrame) -> DataFrame:
             .select("record_id", "received_at", F.explode(issues).alias("i"))
             .select("record_id", "received_at", F.col("i.issue").alias("issue"),
                     F.col("i.field").alias("field")))
+
+
+# DuckDB statement of payload parsing, used to test ``parse_stream_payloads``.
+PARSE_STREAM_PAYLOADS_SQL = """
+WITH r AS (
+  SELECT record_id, received_at, j, coalesce(json_type(j) = 'OBJECT', false) AS valid
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM stream_records))
+SELECT record_id, received_at,
+       CASE WHEN valid AND json_type(j, '$.type') = 'VARCHAR'
+            THEN json_extract_string(j, '$.type') END AS type,
+       CASE WHEN valid AND json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(j, '$.timestamp') AS BIGINT) END AS "timestamp",
+       CASE WHEN valid AND json_type(j, '$.customer') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(j, '$.customer') AS INTEGER) END AS customer,
+       CASE WHEN valid AND json_type(j, '$.cart') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(j, '$.cart') AS BIGINT) END AS cart,
+       CASE WHEN valid AND json_type(j, '$.product') = 'VARCHAR'
+            THEN json_extract_string(j, '$.product')
+            WHEN valid AND json_type(j, '$.product') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+            THEN CAST(json_extract(j, '$.product') AS VARCHAR) END AS product,
+       CASE WHEN valid AND json_type(j, '$.productlist') = 'VARCHAR'
+            THEN json_extract_string(j, '$.productlist') END AS productlist,
+       valid
+FROM r
+"""

@@ -63,3 +63,34 @@ def split_valid_rows(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = checked.where(F.size("rules") == 0).drop("rules")
     quarantined = checked.where(F.size("rules") > 0)
     return clean, quarantined
+
+
+# DuckDB statements of the quality operators, used to test them.
+DEDUPE_CART_EVENTS_SQL = """
+SELECT type, "timestamp", customer, cart, product, productlist,
+       min(seq) AS seq, arg_min(arrival_ts, seq) AS arrival_ts, count(*) AS n_copies
+FROM cart_events
+WHERE NOT (type IS NULL AND "timestamp" IS NULL AND customer IS NULL AND cart IS NULL
+           AND product IS NULL AND productlist IS NULL)
+GROUP BY ALL
+"""
+
+VALIDATE_CART_EVENTS_SQL = """
+WITH r AS (
+  SELECT seq, arrival_ts, [
+    CASE WHEN type IS NULL THEN 'null_type' END,
+    CASE WHEN type NOT IN ('login', 'productAdded', 'productRemoved', 'cartBuy', 'cartDiscard')
+         THEN 'unknown_type' END,
+    CASE WHEN "timestamp" IS NULL THEN 'null_timestamp' END,
+    CASE WHEN "timestamp" NOT BETWEEN 946684800 AND 4102444799 THEN 'timestamp_range' END,
+    CASE WHEN customer IS NULL THEN 'null_customer' END,
+    CASE WHEN cart IS NULL THEN 'null_cart' END,
+    CASE WHEN type IN ('productAdded', 'productRemoved')
+              AND (product IS NULL OR NOT regexp_full_match(product, '[0-9]+')) THEN 'bad_product' END,
+    CASE WHEN type IN ('cartBuy', 'cartDiscard')
+              AND (productlist IS NULL OR (productlist <> ''
+                   AND NOT regexp_full_match(productlist, '[0-9]+(-[0-9]+)*'))) THEN 'bad_productlist' END
+  ] AS rules FROM cart_events)
+SELECT seq, arrival_ts, rule FROM (SELECT seq, arrival_ts, unnest(rules) AS rule FROM r)
+WHERE rule IS NOT NULL
+"""

@@ -204,3 +204,114 @@ def daily_heavy_added_products(events: DataFrame, share: float = 0.01) -> DataFr
     return (counts.join(totals, "day")
             .where(F.col("est_added") >= F.lit(share) * F.col("n_day"))
             .select("day", "product", "est_added", "n_day"))
+
+
+# DuckDB statements of the reports, used to test them. Hours and days are UTC.
+HOURLY_ABANDONMENT_RATE_SQL = """
+WITH c AS (
+  SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS hour, cart,
+         bool_or(type = 'cartBuy') AS bought, bool_or(type = 'cartDiscard') AS discarded
+  FROM cart_events WHERE type IS NOT NULL AND cart IS NOT NULL GROUP BY 1, 2)
+SELECT hour, count(*) AS n_carts,
+       count(*) FILTER (WHERE bought) AS n_bought,
+       count(*) FILTER (WHERE NOT bought AND discarded) AS n_discarded,
+       count(*) FILTER (WHERE NOT bought AND NOT discarded) AS n_open,
+       1 - (count(*) FILTER (WHERE bought)) / count(*) AS not_bought_share
+FROM c GROUP BY hour
+"""
+
+DAILY_CART_FUNNEL_SQL = """
+WITH c AS (
+  SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d') AS day, cart,
+         bool_or(type = 'login') AS l, bool_or(type = 'productAdded') AS a,
+         bool_or(type IN ('cartBuy', 'cartDiscard')) AS c, bool_or(type = 'cartBuy') AS b
+  FROM cart_events WHERE type IS NOT NULL AND cart IS NOT NULL GROUP BY 1, 2)
+SELECT day, count(*) AS n_carts, count(*) FILTER (WHERE l) AS n_login,
+       count(*) FILTER (WHERE a) AS n_add, count(*) FILTER (WHERE c) AS n_close,
+       count(*) FILTER (WHERE b) AS n_buy
+FROM c GROUP BY day
+"""
+
+DAILY_CART_KPIS_SQL = """
+WITH c AS (
+  SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d') AS day, cart,
+         count(*) FILTER (WHERE type = 'productAdded') AS added,
+         count(*) FILTER (WHERE type = 'productRemoved') AS removed,
+         max("timestamp") - min("timestamp") FILTER (WHERE type = 'login') AS duration,
+         max("timestamp") - max("timestamp") FILTER (WHERE type = 'productAdded') AS thinking,
+         count(*) FILTER (WHERE type = 'cartBuy') = 0 AS not_bought
+  FROM cart_events WHERE type IS NOT NULL GROUP BY 1, 2)
+SELECT day, count(*) AS n_carts, avg(added) AS avg_added, avg(removed) AS avg_removed,
+       avg(duration) AS avg_duration, avg(thinking) AS avg_thinking,
+       avg(CAST(not_bought AS INTEGER)) AS not_bought_share
+FROM c GROUP BY day
+"""
+
+CUSTOMER_DAILY_ACTIVITY_SQL = """
+SELECT customer, strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d') AS day,
+       count(*) AS n_events, count(DISTINCT cart) AS n_carts,
+       count(DISTINCT cart) FILTER (WHERE type = 'cartBuy') AS n_bought
+FROM cart_events WHERE type IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCT_ACTIVITY_SQL = """
+WITH a AS (
+  SELECT TRY_CAST(product AS BIGINT) AS product, type, cart FROM cart_events
+  WHERE type IN ('productAdded', 'productRemoved') AND regexp_full_match(product, '[+-]?[0-9]+')),
+act AS (
+  SELECT product, count(*) FILTER (WHERE type = 'productAdded') AS n_added,
+         count(*) FILTER (WHERE type = 'productRemoved') AS n_removed,
+         count(DISTINCT cart) FILTER (WHERE type = 'productAdded') AS n_carts
+  FROM a WHERE product IS NOT NULL GROUP BY 1),
+pieces AS (
+  SELECT type, unnest(string_split(productlist, '-')) AS piece FROM cart_events
+  WHERE type IN ('cartBuy', 'cartDiscard')),
+bas AS (
+  SELECT TRY_CAST(piece AS BIGINT) AS product,
+         count(*) FILTER (WHERE type = 'cartBuy') AS n_in_bought,
+         count(*) FILTER (WHERE type = 'cartDiscard') AS n_in_discarded
+  FROM pieces WHERE regexp_full_match(piece, '[+-]?[0-9]+') AND TRY_CAST(piece AS BIGINT) IS NOT NULL
+  GROUP BY 1)
+SELECT product, coalesce(n_added, 0) AS n_added, coalesce(n_removed, 0) AS n_removed,
+       coalesce(n_carts, 0) AS n_carts, coalesce(n_in_bought, 0) AS n_in_bought,
+       coalesce(n_in_discarded, 0) AS n_in_discarded
+FROM act FULL OUTER JOIN bas USING (product)
+"""
+
+TOP_ADDED_PRODUCTS_DAILY_SQL = """
+WITH c AS (
+  SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d') AS day,
+         TRY_CAST(product AS BIGINT) AS product, count(*) AS n_added
+  FROM cart_events
+  WHERE type = 'productAdded' AND regexp_full_match(product, '[+-]?[0-9]+')
+        AND TRY_CAST(product AS BIGINT) IS NOT NULL
+  GROUP BY 1, 2)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n_added DESC, product) AS INTEGER) AS rank,
+       product, n_added
+FROM c QUALIFY rank <= 10
+"""
+
+ARRIVAL_LAG_BY_HOUR_SQL = """
+WITH r AS (
+  SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS hour,
+         (epoch_us(arrival_ts) // 1000000) - "timestamp" AS lag
+  FROM cart_events)
+SELECT hour, count(*) AS n_rows, count(lag) AS n_timed, min(lag) AS min_lag, max(lag) AS max_lag,
+       count(*) FILTER (WHERE lag > 3600) AS n_late, count(*) FILTER (WHERE lag < 0) AS n_ahead
+FROM r GROUP BY hour
+"""
+
+CART_FRAGMENT_REPORT_SQL = """
+WITH h AS (
+  SELECT cart, strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS hour
+  FROM cart_events WHERE type IS NOT NULL AND cart IS NOT NULL)
+SELECT cart, CAST(count(DISTINCT hour) AS INTEGER) AS n_hours, min(hour) AS first_hour,
+       max(hour) AS last_hour, count(*) AS n_rows
+FROM h GROUP BY cart HAVING count(DISTINCT hour) >= 2
+"""
+
+HOURLY_EVENT_TYPE_COUNTS_SQL = """
+SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS hour, type,
+       count(*) AS n_rows, count(DISTINCT cart) AS n_carts
+FROM cart_events GROUP BY 1, 2
+"""

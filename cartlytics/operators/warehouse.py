@@ -50,3 +50,38 @@ def warehouse_cart_rollup(rows: DataFrame) -> DataFrame:
         F.coalesce(F.bool_or(F.col("buy") == "false"), F.lit(False)).alias("bought"),
         F.min("cartstart").alias("cartstart"),
         F.max("duration").alias("longest"))
+
+
+# DuckDB statements of the warehouse operators, used to test them.
+CUSTOMER_CART_HISTORY_SQL = """
+SELECT customer, count(*) AS n_rows, count(DISTINCT cart) AS n_carts,
+       count(*) FILTER (WHERE buy = 'true') AS n_not_bought,
+       avg(duration) AS avg_duration, min(cartstarttime) AS first_start
+FROM warehouse_carts GROUP BY customer
+"""
+
+WAREHOUSE_DUPLICATE_ROWS_SQL = """
+SELECT customer, cart, duration, buy, added, removed, thinking, cartstart, cartstarttime,
+       count(*) AS copies
+FROM warehouse_carts GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DISTINCT_WAREHOUSE_ROWS_SQL = """
+SELECT DISTINCT customer, cart, duration, buy, added, removed, thinking, cartstart, cartstarttime
+FROM warehouse_carts
+"""
+
+ALL_WAREHOUSE_ROWS_SQL = """
+SELECT customer, cart, duration, buy, added, removed, thinking, cartstart, cartstarttime
+FROM warehouse_carts
+"""
+
+WAREHOUSE_CART_ROLLUP_SQL = """
+WITH d AS (
+  SELECT DISTINCT customer, cart, duration, buy, added, removed, thinking, cartstart, cartstarttime
+  FROM warehouse_carts WHERE cart IS NOT NULL)
+SELECT cart, count(*) AS n_rows, max(customer) AS customer, CAST(sum(added) AS BIGINT) AS added,
+       CAST(sum(removed) AS BIGINT) AS removed, coalesce(bool_or(buy = 'false'), false) AS bought,
+       min(cartstart) AS cartstart, max(duration) AS longest
+FROM d GROUP BY cart
+"""

@@ -10,10 +10,11 @@ replace that hour's rows instead of duplicating them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlytics.schemas import WAREHOUSE_COLUMNS
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 8
 
 _DDL_COLUMNS = ("customer INT, cart BIGINT, duration INT, buy STRING, added INT, removed INT, "
                 "thinking INT, cartstart BIGINT, cartstarttime TIMESTAMP")
@@ -40,13 +41,36 @@ def create_cart_table(spark: SparkSession, name: str, location: str,
 
 def append_rows(rows: DataFrame, name: str) -> None:
     """Append rows with no key check; the table's bucket and sort spec apply."""
-    cols = WAREHOUSE_COLUMNS + (["slice"] if "slice" in rows.columns else [])
-    rows.select(*cols).write.insertInto(_quote(name), overwrite=False)
+    sliced = "slice" in rows.columns
+    cols = WAREHOUSE_COLUMNS + (["slice"] if sliced else [])
+    rows = _clustered(rows.select(*cols), bucket_count(rows.sparkSession, name), sliced)
+    rows.write.insertInto(_quote(name), overwrite=False)
+
+
+def bucket_count(spark: SparkSession, name: str) -> int:
+    """Number of buckets of a table, from its catalog entry."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect():
+        if row[0] == "Num Buckets":
+            return int(row[1])
+    raise ValueError(f"{name} is not bucketed")
+
+
+def _clustered(rows: DataFrame, buckets: int, by_slice: bool) -> DataFrame:
+    """Rows grouped so that each (slice, bucket) file is written by one task.
+
+    Spark assigns bucket ``pmod(hash(customer), n)``; clustering on the same
+    expression keeps the file count at one per bucket and slice however many
+    tasks produced the rows.
+    """
+    keys = (["slice"] if by_slice else []) + [F.expr(f"pmod(hash(customer), {buckets})")]
+    return rows.repartition(*keys)
 
 
 def overwrite_slices(rows: DataFrame, name: str) -> None:
     """Replace the slices present in ``rows``; other slices are untouched."""
-    (rows.select(*WAREHOUSE_COLUMNS, "slice").write
+    spark = rows.sparkSession
+    rows = _clustered(rows.select(*WAREHOUSE_COLUMNS, "slice"), bucket_count(spark, name), True)
+    (rows.write
      .option("partitionOverwriteMode", "dynamic")
      .insertInto(_quote(name), overwrite=True))
 
@@ -58,7 +82,7 @@ def replace_contents(spark: SparkSession, rows: DataFrame, name: str) -> None:
     query that reads the table itself (as a de-duplication does) is safe.
     """
     staged = rows.select(*WAREHOUSE_COLUMNS).checkpoint(eager=True)
-    staged.write.insertInto(_quote(name), overwrite=True)
+    _clustered(staged, bucket_count(spark, name), False).write.insertInto(_quote(name), overwrite=True)
 
 
 def read_cart_table(spark: SparkSession, name: str) -> DataFrame:

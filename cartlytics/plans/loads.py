@@ -249,3 +249,120 @@ def run_merge_stream_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_stream_tail(spark, cart_events(spark, tables_dir),
                              read_table(spark, tables_dir, "stream_records"),
                              f"{folder}/archive-delta", f"{folder}/quarantine")
+
+
+# DuckDB statements of the load jobs with their default parameters, used to test them.
+_HOUR = "strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H')"
+_DAY = "strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d')"
+
+SCAN_HOUR_SLICE_SQL = f"SELECT * FROM cart_events WHERE {_HOUR} = '{DEFAULT_HOUR}'"
+SCAN_DAY_SLICE_SQL = f"SELECT * FROM cart_events WHERE {_DAY} = '{DEFAULT_DAY}'"
+WRITE_EVENT_ARCHIVE_SQL = f"SELECT *, {_HOUR} AS hour FROM cart_events"
+
+
+def _warehouse_rows_sql(where: str) -> str:
+    return f"""
+WITH s AS (
+  SELECT {_HOUR} AS slice, cart, max(customer) AS customer,
+         max("timestamp") - min("timestamp") AS duration,
+         count(*) FILTER (WHERE type = 'cartBuy') = 0 AS not_bought,
+         count(*) FILTER (WHERE type = 'productAdded') AS added,
+         count(*) FILTER (WHERE type = 'productRemoved') AS removed,
+         max("timestamp") - max("timestamp") FILTER (WHERE type = 'productAdded') AS thinking,
+         min("timestamp") FILTER (WHERE type = 'login') AS cartstart
+  FROM cart_events WHERE type IS NOT NULL GROUP BY 1, 2)
+SELECT customer, cart, TRY_CAST(duration AS INTEGER) AS duration,
+       CASE WHEN not_bought THEN 'true' ELSE 'false' END AS buy,
+       TRY_CAST(added AS INTEGER) AS added, TRY_CAST(removed AS INTEGER) AS removed,
+       TRY_CAST(thinking AS INTEGER) AS thinking, cartstart,
+       CASE WHEN cartstart BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(cartstart) END
+         AS cartstarttime,
+       slice
+FROM s {where}
+"""
+
+
+HOURLY_CART_SUMMARY_LOAD_SQL = _warehouse_rows_sql(f"WHERE slice = '{DEFAULT_HOUR}'")
+BACKFILL_HOURLY_SUMMARIES_SQL = _warehouse_rows_sql("")
+CATCH_UP_HOURLY_LOADS_SQL = _warehouse_rows_sql(
+    "WHERE slice IN (" + ", ".join(f"'{h}'" for h in hours_after(DEFAULT_LAST_LOADED, DEFAULT_RUN_TIME)) + ")")
+
+
+def _features_by_day_sql(where: str) -> str:
+    return f"""
+WITH f AS (
+  SELECT {_DAY} AS day, max(customer) AS customer, cart,
+         max("timestamp") - min("timestamp") FILTER (WHERE type = 'login') AS duration,
+         count(*) FILTER (WHERE type = 'cartBuy') = 0 AS buy,
+         count(*) FILTER (WHERE type = 'productAdded') AS added,
+         count(*) FILTER (WHERE type = 'productRemoved') AS removed,
+         max("timestamp") - max("timestamp") FILTER (WHERE type = 'productAdded') AS thinking,
+         coalesce(string_agg(product, '-' ORDER BY "timestamp" NULLS LAST, seq, product)
+                  FILTER (WHERE type = 'productAdded' AND product IS NOT NULL), '') AS productsadded,
+         coalesce(string_agg(product, '-' ORDER BY "timestamp" NULLS LAST, seq, product)
+                  FILTER (WHERE type = 'productRemoved' AND product IS NOT NULL), '') AS productsremoved,
+         coalesce(string_agg(productlist, '-' ORDER BY "timestamp" NULLS LAST, seq, productlist)
+                  FILTER (WHERE type IN ('cartBuy', 'cartDiscard') AND productlist IS NOT NULL), '')
+           AS productlist,
+         min("timestamp") FILTER (WHERE type = 'login') AS "timestamp"
+  FROM cart_events WHERE type IS NOT NULL GROUP BY 1, 3)
+SELECT * FROM f {where}
+"""
+
+
+DAILY_FEATURE_EXPORT_SQL = _features_by_day_sql(f"WHERE day = '{DEFAULT_DAY}'")
+BACKFILL_DAILY_FEATURES_SQL = _features_by_day_sql("")
+
+_INT = "'[+-]?[0-9]+'"
+
+
+def _field_ok(i: int, t: str) -> str:
+    return (f"(f[{i}] = '' OR (regexp_full_match(f[{i}], {_INT}) "
+            f"AND TRY_CAST(f[{i}] AS {t}) IS NOT NULL))")
+
+
+def _field(i: int, t: str) -> str:
+    return f"TRY_CAST(NULLIF(f[{i}], '') AS {t})"
+
+
+LOAD_STAGING_SUMMARIES_SQL = f"""
+WITH p AS (SELECT path, line_no, string_split(line, ',') AS f FROM staging_files),
+v AS (
+  SELECT path, line_no, f,
+         len(f) = 9 AND f[9] = '""' AND {_field_ok(1, 'INTEGER')} AND {_field_ok(2, 'BIGINT')}
+         AND {_field_ok(3, 'INTEGER')} AND f[4] IN ('true', 'false', '')
+         AND {_field_ok(5, 'INTEGER')} AND {_field_ok(6, 'INTEGER')} AND {_field_ok(7, 'INTEGER')}
+         AND {_field_ok(8, 'BIGINT')} AS ok
+  FROM p)
+SELECT path, line_no, regexp_extract(path, '(\\d{{4}}/\\d{{2}}/\\d{{2}}/\\d{{2}})/[^/]*$', 1) AS slice,
+       {_field(1, 'INTEGER')} AS customer, {_field(2, 'BIGINT')} AS cart,
+       {_field(3, 'INTEGER')} AS duration, NULLIF(f[4], '') AS buy,
+       {_field(5, 'INTEGER')} AS added, {_field(6, 'INTEGER')} AS removed,
+       {_field(7, 'INTEGER')} AS thinking, {_field(8, 'BIGINT')} AS cartstart,
+       to_timestamp({_field(8, 'BIGINT')}) AS cartstarttime
+FROM v WHERE ok
+"""
+
+MERGE_STREAM_TAIL_SQL = """
+WITH r AS (
+  SELECT record_id, received_at, j, coalesce(json_type(j) = 'OBJECT', false) AS valid
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM stream_records)),
+t AS (
+  SELECT DISTINCT record_id, received_at,
+         CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN json_extract_string(j, '$.type') END AS type,
+         CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(j, '$.timestamp') AS BIGINT) END AS "timestamp",
+         CASE WHEN json_type(j, '$.customer') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(j, '$.customer') AS INTEGER) END AS customer,
+         CASE WHEN json_type(j, '$.cart') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(j, '$.cart') AS BIGINT) END AS cart,
+         CASE WHEN json_type(j, '$.product') = 'VARCHAR' THEN json_extract_string(j, '$.product')
+              WHEN json_type(j, '$.product') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+              THEN CAST(json_extract(j, '$.product') AS VARCHAR) END AS product,
+         CASE WHEN json_type(j, '$.productlist') = 'VARCHAR'
+              THEN json_extract_string(j, '$.productlist') END AS productlist
+  FROM r WHERE valid AND record_id NOT IN (SELECT seq FROM cart_events WHERE seq IS NOT NULL))
+SELECT type, "timestamp", customer, cart, product, productlist, seq, arrival_ts FROM cart_events
+UNION ALL
+SELECT type, "timestamp", customer, cart, product, productlist, record_id, received_at FROM t
+"""

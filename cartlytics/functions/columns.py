@@ -26,13 +26,33 @@ def is_type(name: str, type_col: str | Column = "type") -> Column:
     return col(type_col) == F.lit(name)
 
 
-def utc_wall_clock(ts: str | Column) -> Column:
-    """The instant as a zone-less UTC wall-clock value, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(ts).cast("timestamp_ntz"))
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, computed from epoch microseconds.
+
+    A DATE carries no zone, so keys built from it do not depend on the
+    session time zone (at planning or at run time)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The UTC hour of day (0-23) of an instant, as two-digit text."""
+    hours = F.floor(F.unix_micros(col(ts)) / F.lit(_MICROS_PER_HOUR))
+    return F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0")
 
 
 def utc_text(ts: str | Column, fmt: str) -> Column:
-    return F.date_format(utc_wall_clock(ts), fmt)
+    """UTC text of an instant for the slice formats: 'yyyy/MM/dd/HH', 'yyyy/MM/dd', 'yyyy', 'MM', 'dd', 'HH'."""
+    if fmt == "HH":
+        return utc_hour(ts)
+    if fmt == HOUR_FORMAT:
+        return F.concat(F.date_format(utc_date(ts), DAY_FORMAT), F.lit("/"), utc_hour(ts))
+    if fmt in (DAY_FORMAT, "yyyy", "MM", "dd"):
+        return F.date_format(utc_date(ts), fmt)
+    raise ValueError(f"unsupported slice format {fmt!r}")
 
 
 def hour_key(ts: str | Column = "arrival_ts") -> Column:

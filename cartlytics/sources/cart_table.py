@@ -32,9 +32,13 @@ def create_cart_table(spark: SparkSession, name: str, location: str,
     """
     partition = "PARTITIONED BY (slice)" if sliced else ""
     slice_col = ", slice STRING" if sliced else ""
+    # Inserts take the overwrite mode from the table's options, not from the
+    # writer; declaring it here makes every slice overwrite dynamic whatever
+    # the session's setting.
+    options = "OPTIONS ('partitionOverwriteMode' 'dynamic')" if sliced else ""
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {_quote(name)} ({_DDL_COLUMNS}{slice_col})
-        USING parquet {partition}
+        USING parquet {options} {partition}
         CLUSTERED BY (customer) SORTED BY (cartstarttime) INTO {buckets} BUCKETS
         LOCATION '{location}'""")
 
@@ -70,9 +74,7 @@ def overwrite_slices(rows: DataFrame, name: str) -> None:
     """Replace the slices present in ``rows``; other slices are untouched."""
     spark = rows.sparkSession
     rows = _clustered(rows.select(*WAREHOUSE_COLUMNS, "slice"), bucket_count(spark, name), True)
-    (rows.write
-     .option("partitionOverwriteMode", "dynamic")
-     .insertInto(_quote(name), overwrite=True))
+    rows.write.insertInto(_quote(name), overwrite=True)
 
 
 def replace_contents(spark: SparkSession, rows: DataFrame, name: str) -> None:

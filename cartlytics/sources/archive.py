@@ -31,11 +31,13 @@ def with_hour_folders(events: DataFrame) -> DataFrame:
 def write_event_archive(events: DataFrame, root: str) -> None:
     """Write events as gzip JSON lines by arrival hour, replacing the hours they cover.
 
-    Null fields are written as JSON null. Rows are clustered by hour before
-    the write so each task writes few files per hour folder.
+    Null fields are written as JSON null. Rows are range-partitioned on
+    arrival time before the write: each task covers a contiguous stretch of
+    time, so it writes into few hour folders, and a busy hour is split over
+    several tasks instead of landing in one.
     """
     (with_hour_folders(events)
-     .repartition(*PARTITIONS)
+     .repartitionByRange(F.col("arrival_ts"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "gzip")

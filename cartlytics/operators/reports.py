@@ -315,3 +315,82 @@ SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS hour, type,
        count(*) AS n_rows, count(DISTINCT cart) AS n_carts
 FROM cart_events GROUP BY 1, 2
 """
+
+
+def product_abandonment_lift(events: DataFrame) -> DataFrame:
+    """Per product: final baskets holding it, how many were discarded, and the lift.
+
+    A basket is one purchase or discard event; a product counts once per
+    basket. ``lift`` is the product's discard share over the discard share of
+    all baskets, so values above 1 mark products of abandoned carts.
+    """
+    baskets = (events.where(F.col("type").isin(BUY, DISCARD))
+               .select((F.col("type") == F.lit(DISCARD)).alias("discarded"),
+                       F.array_distinct(F.filter(F.transform(split_ids("productlist"),
+                                                             lambda p: base10_long(p)),
+                                                 lambda p: p.isNotNull())).alias("ids")))
+    overall = baskets.agg(F.count(F.lit(1)).alias("n_all"),
+                          F.count_if("discarded").alias("n_all_discarded")) \
+        .withColumn("k", F.lit(1))
+    per_product = (baskets.select("discarded", F.explode("ids").alias("product"))
+                   .groupBy("product")
+                   .agg(F.count(F.lit(1)).alias("n_baskets"),
+                        F.count_if("discarded").alias("n_discarded"))
+                   .withColumn("k", F.lit(1)))
+    share = F.col("n_discarded") / F.col("n_baskets")
+    base = F.col("n_all_discarded") / F.col("n_all")
+    return (per_product.join(overall, "k")
+            .select("product", "n_baskets", "n_discarded", share.alias("discard_share"),
+                    F.when(base > 0, share / base).alias("lift")))
+
+
+def customer_outcome_trend(events: DataFrame, days: int = 7) -> DataFrame:
+    """Per customer and arrival day: carts, carts bought, and the share bought over ``days`` days.
+
+    The running window covers the customer's active days within the last
+    ``days`` calendar days, so each customer partition holds one row per day.
+    """
+    per_cart = (_typed_carts(events)
+                .groupBy("customer", day_key().alias("day"), "cart")
+                .agg(F.bool_or(is_type(BUY)).alias("bought")))
+    per_day = per_cart.groupBy("customer", "day").agg(
+        F.count(F.lit(1)).alias("n_carts"), F.count_if("bought").alias("n_bought"))
+    day_number = F.datediff(F.to_date("day", "yyyy/MM/dd"), F.lit("1970-01-01").cast("date"))
+    w = (Window.partitionBy("customer").orderBy(day_number)
+         .rangeBetween(-(days - 1), 0))
+    return per_day.select(
+        "customer", "day", "n_carts", "n_bought",
+        (F.sum("n_bought").over(w) / F.sum("n_carts").over(w)).alias("bought_share_7d"))
+
+
+PRODUCT_ABANDONMENT_LIFT_SQL = """
+WITH b AS (
+  SELECT type = 'cartDiscard' AS discarded,
+         list_distinct(list_filter(list_transform(
+             list_filter(string_split(productlist, '-'), lambda x: x <> ''),
+             lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS BIGINT) END),
+           lambda v: v IS NOT NULL)) AS ids
+  FROM cart_events WHERE type IN ('cartBuy', 'cartDiscard')),
+o AS (SELECT count(*) AS n_all, count(*) FILTER (WHERE discarded) AS n_d FROM b),
+p AS (
+  SELECT product, count(*) AS n_baskets, count(*) FILTER (WHERE discarded) AS n_discarded
+  FROM (SELECT discarded, unnest(ids) AS product FROM b) GROUP BY product)
+SELECT product, n_baskets, n_discarded, n_discarded / n_baskets AS discard_share,
+       CASE WHEN n_d > 0 THEN (n_discarded / n_baskets) / (n_d / n_all) END AS lift
+FROM p, o
+"""
+
+CUSTOMER_OUTCOME_TREND_SQL = """
+WITH c AS (
+  SELECT customer, strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d') AS day, cart,
+         bool_or(type = 'cartBuy') AS bought
+  FROM cart_events WHERE type IS NOT NULL AND cart IS NOT NULL GROUP BY 1, 2, 3),
+d AS (
+  SELECT customer, day, count(*) AS n_carts, count(*) FILTER (WHERE bought) AS n_bought
+  FROM c GROUP BY 1, 2)
+SELECT customer, day, n_carts, n_bought,
+       sum(n_bought) OVER w / sum(n_carts) OVER w AS bought_share_7d
+FROM d
+WINDOW w AS (PARTITION BY customer ORDER BY CAST(strptime(day, '%Y/%m/%d') AS DATE)
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -94,6 +94,14 @@ def run_approx_product_add_counts(spark: SparkSession, tables_dir: str) -> DataF
     return reports.daily_heavy_added_products(cart_events(spark, tables_dir))
 
 
+def run_product_abandonment_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.product_abandonment_lift(cart_events(spark, tables_dir))
+
+
+def run_customer_outcome_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_outcome_trend(cart_events(spark, tables_dir))
+
+
 def run_replay_cart_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.replay_cart_contents(cart_events(spark, tables_dir))
 

@@ -96,6 +96,14 @@ def model_for(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return model.load(path)
 
 
+def run_model_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluation metrics recorded by every training run of this tables folder, by run time."""
+    model_for(spark, tables_dir)
+    metrics = spark.read.parquet(f"{_model_root(spark, tables_dir)}/metrics")
+    return metrics.select("run_time", "day", "n_train", "n_eval", "auc", "accuracy",
+                          "precision", "recall")
+
+
 def run_ml_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = model_for(spark, tables_dir)
     rows = evaluation_rows(read_table(spark, tables_dir, "feature_history"))

@@ -27,6 +27,8 @@ EVENT_CASES = [
     (reports.arrival_lag_by_hour, reports.ARRIVAL_LAG_BY_HOUR_SQL),
     (reports.cart_fragment_report, reports.CART_FRAGMENT_REPORT_SQL),
     (reports.hourly_event_type_counts, reports.HOURLY_EVENT_TYPE_COUNTS_SQL),
+    (reports.product_abandonment_lift, reports.PRODUCT_ABANDONMENT_LIFT_SQL),
+    (reports.customer_outcome_trend, reports.CUSTOMER_OUTCOME_TREND_SQL),
     (rules.replay_cart_contents, rules.REPLAY_CART_CONTENTS_SQL),
     (rules.classify_cart_outcome, rules.CLASSIFY_CART_OUTCOME_SQL),
     (rules.terminal_contents_audit, rules.TERMINAL_CONTENTS_AUDIT_SQL),

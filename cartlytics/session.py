@@ -8,7 +8,6 @@ folder of its own, which is also registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -126,8 +125,3 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(conf)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-__all__ = ["build_session", "shared_folder", "new_run_folder", "path_exists", "list_dir",
-           "write_text", "read_text", "rename_path", "delete_own_path", "local_path",
-           "is_local", "os"]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from datetime import datetime, timezone
 
 from cartlytics.schemas import ARCHIVED_EVENT
+from cartlytics.sources.archive import scan_events_json
 
 # A hand-written log: cart 1 closes first (terminal event earliest), cart 2
 # removes and re-adds a product in the same second, cart 3 is empty, and the
@@ -36,17 +39,12 @@ ARRIVAL = datetime(2024, 1, 1, 0, 5, tzinfo=timezone.utc)
 
 def golden_events(spark):
     """The golden log as archived events: seq is the line number, one arrival time."""
-    from pyspark.sql import functions as F
-    from cartlytics.sources.archive import scan_events_json
-    import os
-    import tempfile
     folder = tempfile.mkdtemp(prefix="run-golden-")
     with open(os.path.join(folder, "events.json"), "w") as fh:
         fh.write("\n".join(GOLDEN_LINES) + "\n")
     raw = scan_events_json(spark, folder)
     rows = [tuple(r) + (i + 1, ARRIVAL) for i, r in enumerate(raw.collect())]
     assert len(rows) == 17
-    del F
     return spark.createDataFrame(rows, ARCHIVED_EVENT)
 
 

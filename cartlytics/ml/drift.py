@@ -39,3 +39,29 @@ def feature_drift_report(history: DataFrame, events_of_day: DataFrame) -> DataFr
                     F.coalesce("hist_n_null", F.lit(0)).alias("hist_n_null"), "hist_mean", "hist_std",
                     F.coalesce("new_n_null", F.lit(0)).alias("new_n_null"), "new_mean", "new_std",
                     shift.alias("shift")))
+
+
+def drift_report_sql(day: str) -> str:
+    """DuckDB statement of the drift report for arrival day ``day`` ('yyyy/MM/dd'), used in tests."""
+    def side(table: str, prefix: str) -> str:
+        rows = " UNION ALL ".join(
+            f"SELECT '{c}' AS \"column\", CAST({c} AS DOUBLE) AS value FROM {table}" for c in DRIFT_COLUMNS)
+        return (f"SELECT \"column\", count(*) FILTER (WHERE value IS NULL) AS {prefix}_n_null, "
+                f"avg(value) AS {prefix}_mean, stddev_pop(value) AS {prefix}_std "
+                f"FROM ({rows}) GROUP BY \"column\"")
+    return f"""
+WITH nd AS (
+  SELECT cart, max("timestamp") - min("timestamp") FILTER (WHERE type = 'login') AS duration,
+         count(*) FILTER (WHERE type = 'productAdded') AS added,
+         count(*) FILTER (WHERE type = 'productRemoved') AS removed,
+         max("timestamp") - max("timestamp") FILTER (WHERE type = 'productAdded') AS thinking
+  FROM cart_events
+  WHERE type IS NOT NULL AND strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d') = '{day}'
+  GROUP BY cart),
+h AS ({side('feature_history', 'hist')}),
+n AS ({side('nd', 'new')})
+SELECT "column", coalesce(hist_n_null, 0) AS hist_n_null, hist_mean, hist_std,
+       coalesce(new_n_null, 0) AS new_n_null, new_mean, new_std,
+       CASE WHEN hist_std <> 0 THEN (new_mean - hist_mean) / hist_std END AS shift
+FROM h FULL OUTER JOIN n USING ("column")
+"""

@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return float(f"{v:.10g}")
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None) if v.utcoffset().total_seconds() == 0 else v
     if isinstance(v, (list, tuple)):

@@ -102,3 +102,18 @@ def event_json() -> Column:
         F.lit(',"product":'), product,
         F.lit(',"productlist":'), json_scalar(F.col("productlist")),
         F.lit("}"))
+
+
+# DuckDB statement of the wire encoding, used to test ``event_json``.
+EVENTS_TO_JSON_SQL = """
+SELECT seq, arrival_ts,
+       '{"type":' || coalesce(CAST(to_json(type) AS VARCHAR), 'null')
+       || ',"timestamp":' || coalesce(CAST("timestamp" AS VARCHAR), 'null')
+       || ',"customer":' || coalesce(CAST(customer AS VARCHAR), 'null')
+       || ',"cart":' || coalesce(CAST(cart AS VARCHAR), 'null')
+       || ',"product":' || CASE WHEN regexp_full_match(product, '-?(0|[1-9][0-9]*)') THEN product
+                                ELSE coalesce(CAST(to_json(product) AS VARCHAR), 'null') END
+       || ',"productlist":' || coalesce(CAST(to_json(productlist) AS VARCHAR), 'null')
+       || '}' AS value
+FROM cart_events
+"""

@@ -5,7 +5,14 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from cartlytics.functions.wire import event_json
+import os
+
+import pytest
+
+from cartlytics.functions.wire import EVENTS_TO_JSON_SQL, event_json
+from cartlytics.tables import cart_events
+from tests.conftest import data_dir
+from tests.oracle import assert_same, duck
 from cartlytics.operators.payloads import parse_stream_payloads, stream_payload_issues
 from tests.fixtures import ARRIVAL, events
 
@@ -61,3 +68,11 @@ def test_wire_encoding_round_trips(spark):
     assert decoded["product"] == "007" and decoded["productlist"] == 'a"b\\c'
     assert decoded["timestamp"] is None
     assert json.loads(out[3])["product"] == 12
+
+
+@pytest.mark.parametrize("folder", [data_dir("sf0.001"), os.path.join(os.environ["TEST_DATA_DIR"], "odd")])
+def test_wire_encoding_matches_statement(spark, folder):
+    if not os.path.isdir(folder):
+        pytest.skip("no dirty copy of the tables")
+    out = cart_events(spark, folder).select("seq", "arrival_ts", event_json().alias("value"))
+    assert_same(out, duck(folder), EVENTS_TO_JSON_SQL)

@@ -64,10 +64,13 @@ def _clustered(rows: DataFrame, buckets: int, by_slice: bool) -> DataFrame:
 
     Spark assigns bucket ``pmod(hash(customer), n)``; clustering on the same
     expression keeps the file count at one per bucket and slice however many
-    tasks produced the rows.
+    tasks produced the rows. The partition count is explicit so that the
+    adaptive planner keeps the write parallel: it would otherwise merge small
+    partitions and leave a few tasks writing every file one after another.
     """
     keys = (["slice"] if by_slice else []) + [F.expr(f"pmod(hash(customer), {buckets})")]
-    return rows.repartition(*keys)
+    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(writers, *keys)
 
 
 def overwrite_slices(rows: DataFrame, name: str) -> None:

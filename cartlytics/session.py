@@ -115,13 +115,3 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     s = jvm.org.apache.hadoop.fs.Path(src)
     return s.getFileSystem(conf).rename(s, jvm.org.apache.hadoop.fs.Path(dst))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a path this run created itself (staging of a model being replaced)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if fs.exists(p):
-        fs.delete(p, True)

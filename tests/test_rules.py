@@ -29,6 +29,7 @@ def test_exactly_half_cheap_is_a_buy(spark):
 
 
 def test_close_open_carts_adds_one_terminal_and_is_idempotent(spark):
+    # Made-up carts: 10 is open, 11 is closed, 12 has only an untyped row.
     rows = [
         ("login", 100, 4, 10, "0", "", 1, ARRIVAL),
         ("productAdded", 110, 4, 10, "8100", "", 2, ARRIVAL),
@@ -66,6 +67,7 @@ def test_terminal_audit_compares_as_multisets(spark):
 
 
 def test_outcome_rule_audit_flags_unreadable_lists(spark):
+    # Made-up terminal events, including an unreadable list and a missing one.
     rows = [("cartBuy", 0, 1, 1, "0", "9100-8000", 1, ARRIVAL),
             ("cartBuy", 0, 1, 2, "0", "8000-8100", 2, ARRIVAL),
             ("cartDiscard", 0, 1, 3, "0", "", 3, ARRIVAL),
@@ -91,6 +93,8 @@ def test_dedupe_laws(spark, tables):
 
 
 def test_validate_lists_every_broken_rule(spark):
+    # Made-up rows, each broken on purpose: all nulls, a non-numeric product,
+    # a millisecond timestamp with a malformed list, and a type in the wrong case.
     rows = [(None, None, None, None, None, None, 1, ARRIVAL),
             ("productAdded", 1717000000, 1, 1, "12a", "", 2, ARRIVAL),
             ("cartBuy", 17170000000000, 1, 1, "0", "1--2", 3, ARRIVAL),

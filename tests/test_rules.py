@@ -104,3 +104,16 @@ def test_validate_lists_every_broken_rule(spark):
     assert got == [(1, "null_cart"), (1, "null_customer"), (1, "null_timestamp"), (1, "null_type"),
                    (2, "bad_product"), (3, "bad_productlist"), (3, "timestamp_range"),
                    (4, "unknown_type")]
+
+
+def test_audit_counts_every_copy_of_a_record_delivered_many_times(spark):
+    copies = 250_001
+    add = (spark.range(copies).select(
+        F.lit("productAdded").alias("type"), F.lit(10).cast("bigint").alias("timestamp"),
+        F.lit(1).alias("customer"), F.lit(5).cast("bigint").alias("cart"),
+        F.lit("9100").alias("product"), F.lit("").alias("productlist"),
+        F.lit(1).cast("bigint").alias("seq"), F.lit(ARRIVAL).alias("arrival_ts")))
+    remove = events(spark, [("productRemoved", 20, 1, 5, "9100", "", 2, ARRIVAL)])
+    found = rules.audit_cart_actions(add.unionByName(remove))
+    counts = {(r["seq"], r["reason"]): r["count"] for r in found.groupBy("seq", "reason").count().collect()}
+    assert counts == {(1, "add_present"): copies - 1}

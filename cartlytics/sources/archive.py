@@ -34,10 +34,13 @@ def write_event_archive(events: DataFrame, root: str) -> None:
     Null fields are written as JSON null. Rows are range-partitioned on
     arrival time before the write: each task covers a contiguous stretch of
     time, so it writes into few hour folders, and a busy hour is split over
-    several tasks instead of landing in one.
+    several tasks instead of landing in one. The row's position in the scan
+    breaks ties, so even many copies of one record can be split.
     """
     (with_hour_folders(events)
-     .repartitionByRange(F.col("arrival_ts"))
+     .withColumn("_tie", F.monotonically_increasing_id())
+     .repartitionByRange(F.col("arrival_ts"), F.col("_tie"))
+     .drop("_tie")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "gzip")

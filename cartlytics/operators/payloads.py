@@ -71,3 +71,61 @@ SELECT record_id, received_at,
        valid
 FROM r
 """
+
+
+def _kind_checks_sql() -> dict[str, str]:
+    """DuckDB conditions for a present, non-null field of the wrong kind."""
+    integer = "json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT')"
+    return {
+        "type": "json_type(j, '$.type') <> 'VARCHAR'",
+        "productlist": "json_type(j, '$.productlist') <> 'VARCHAR'",
+        "timestamp": f"NOT ({integer.format(f='timestamp')} "
+                     "AND TRY_CAST(json_extract(j, '$.timestamp') AS BIGINT) IS NOT NULL)",
+        "cart": f"NOT ({integer.format(f='cart')} "
+                "AND TRY_CAST(json_extract(j, '$.cart') AS BIGINT) IS NOT NULL)",
+        "customer": f"NOT ({integer.format(f='customer')} "
+                    "AND TRY_CAST(json_extract(j, '$.customer') AS INTEGER) IS NOT NULL)",
+        "product": "json_type(j, '$.product') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT')",
+    }
+
+
+def _payload_issues_sql() -> str:
+    fields = ["type", "timestamp", "customer", "cart", "product", "productlist"]
+    checks = _kind_checks_sql()
+    per_field = "\n  UNION ALL ".join(
+        f"SELECT record_id, received_at, CASE WHEN NOT list_contains(json_keys(j), '{f}') THEN 'missing_key' "
+        f"WHEN json_type(j, '$.{f}') = 'NULL' THEN 'null_value' "
+        f"WHEN {checks[f]} THEN 'wrong_kind' END AS issue, '{f}' AS field FROM o"
+        for f in fields)
+    known = ", ".join(f"'{f}'" for f in fields)
+    return f"""
+WITH r AS (
+  SELECT record_id, received_at, payload,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS j
+  FROM stream_records),
+o AS (SELECT * FROM r WHERE j IS NOT NULL),
+issues AS (
+  SELECT record_id, received_at, 'empty' AS issue, NULL AS field FROM r
+  WHERE regexp_full_match(payload, '\\s*')
+  UNION ALL
+  SELECT record_id, received_at, 'not_object', NULL FROM r
+  WHERE j IS NULL AND NOT regexp_full_match(payload, '\\s*')
+  UNION ALL
+  {per_field}
+  UNION ALL
+  SELECT record_id, received_at, 'extra_key', k
+  FROM (SELECT record_id, received_at, unnest(json_keys(j)) AS k FROM o) WHERE k NOT IN ({known}))
+SELECT record_id, received_at, issue, field FROM issues WHERE issue IS NOT NULL
+"""
+
+
+STREAM_PAYLOAD_ISSUES_SQL = _payload_issues_sql()
+
+# The archived form of the stream: parsed fields, seq and arrival from the
+# record, its arrival hour and whether the payload was one JSON object.
+ARCHIVED_STREAM_SQL = """
+WITH p AS (""" + PARSE_STREAM_PAYLOADS_SQL + """)
+SELECT type, "timestamp", customer, cart, product, productlist, record_id AS seq,
+       received_at AS arrival_ts, strftime(received_at AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS hour, valid
+FROM p
+"""

@@ -55,3 +55,11 @@ def run_stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame
                                    f"{folder}/scores", f"{folder}/checkpoint", trigger=UNTIL_DONE)
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/scores")
+
+
+# DuckDB statement of the closed-hour type counts over a whole table, used to test them.
+STREAM_EVENT_TYPE_COUNTS_SQL = """
+SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS hour, type, count(*) AS n_rows,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS n_null_timestamp
+FROM cart_events GROUP BY 1, 2
+"""

@@ -71,3 +71,29 @@ def test_payload_parsing_matches_oracle(spark, folder):
     con = duck(folder)
     assert_same(payloads.parse_stream_payloads(read_table(spark, folder, "stream_records")), con,
                 payloads.PARSE_STREAM_PAYLOADS_SQL)
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_payload_issues_match_oracle(spark, folder):
+    con = duck(folder)
+    assert_same(payloads.stream_payload_issues(read_table(spark, folder, "stream_records")), con,
+                payloads.STREAM_PAYLOAD_ISSUES_SQL)
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_csv_lines_match_oracle(spark, folder):
+    from pyspark.sql import functions as F
+    from cartlytics.functions.columns import day_key, hour_key
+    from cartlytics.operators.aggregates import cart_features, cart_summary
+    from cartlytics.sources.csv_files import (
+        feature_lines, feature_lines_sql, staging_lines, summary_lines_sql,
+    )
+    con = duck(folder)
+    ev = cart_events(spark, folder)
+    hour, day = "2024/06/04/23", "2024/06/04"
+    lines = staging_lines(cart_summary(ev.where(hour_key() == hour))).select(
+        F.lit(hour).alias("slice"), "line")
+    assert_same(lines, con, summary_lines_sql(hour))
+    lines = feature_lines(cart_features(ev.where(day_key() == day))).select(
+        F.lit(day).alias("day"), "line")
+    assert_same(lines, con, feature_lines_sql(day))

@@ -201,3 +201,14 @@ SELECT max(customer) AS customer, cart,
        min("timestamp") FILTER (WHERE type = 'login') AS "timestamp"
 FROM cart_events WHERE type IS NOT NULL GROUP BY cart
 """
+
+# DuckDB statement of the per-cart event lists, used to test ``cart_event_lists``.
+CART_EVENT_LISTS_SQL = """
+SELECT cart,
+       list(struct_pack(type := type, "timestamp" := "timestamp", customer := customer,
+                        product := product, productlist := productlist, seq := seq,
+                        arrival_ts := arrival_ts)
+            ORDER BY "timestamp" NULLS LAST, seq) AS events,
+       count(*) AS n_events
+FROM cart_events WHERE type IS NOT NULL GROUP BY cart
+"""

@@ -28,6 +28,8 @@ def _norm(v):
         return float(f"{v:.10g}")
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None) if v.utcoffset().total_seconds() == 0 else v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

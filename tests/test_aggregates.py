@@ -93,3 +93,4 @@ def test_reductions_match_oracle(spark, folder):
     ev = cart_events(spark, folder)
     assert_same(aggregates.cart_summary(ev), con, aggregates.CART_SUMMARY_SQL)
     assert_same(aggregates.cart_features(ev), con, aggregates.CART_FEATURES_SQL)
+    assert_same(aggregates.cart_event_lists(ev), con, aggregates.CART_EVENT_LISTS_SQL)

@@ -16,6 +16,9 @@ from cartlytics.schemas import ARCHIVED_COLUMNS, ARCHIVED_EVENT
 PARTITIONS = ["year", "month", "day", "hour"]
 # Microsecond timestamps with the zone offset, so arrival times round-trip exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Gzip files cannot be split, so a file is read by one task: capping records
+# per file keeps a busy hour readable in parallel.
+RECORDS_PER_FILE = 1_000_000
 
 ARCHIVE_SCHEMA = T.StructType(ARCHIVED_EVENT.fields + [
     T.StructField(p, T.StringType()) for p in PARTITIONS])
@@ -46,6 +49,7 @@ def write_event_archive(events: DataFrame, root: str) -> None:
      .option("compression", "gzip")
      .option("ignoreNullFields", "false")
      .option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("maxRecordsPerFile", RECORDS_PER_FILE)
      .partitionBy(*PARTITIONS)
      .json(root))
 

@@ -22,7 +22,7 @@ from cartlytics.operators.aggregates import summary_measures, to_warehouse_rows
 from cartlytics.operators.payloads import parse_stream_payloads
 from cartlytics.schemas import ARCHIVED_COLUMNS, BUY, DISCARD
 from cartlytics.sources import cart_table
-from cartlytics.sources.archive import PARTITIONS, TIMESTAMP_FORMAT
+from cartlytics.sources.archive import PARTITIONS, RECORDS_PER_FILE, TIMESTAMP_FORMAT
 
 CLOSE_DELAY = "300 seconds"
 DELIVERY_INTERVAL = "300 seconds"
@@ -65,6 +65,7 @@ def archive_event_stream(records: DataFrame, archive_root: str, quarantine_root:
     archive = _start(events.writeStream.format("json")
                      .option("compression", "gzip").option("ignoreNullFields", "false")
                      .option("timestampFormat", TIMESTAMP_FORMAT)
+                     .option("maxRecordsPerFile", RECORDS_PER_FILE)
                      .option("checkpointLocation", f"{checkpoint_root}/archive")
                      .partitionBy(*PARTITIONS), trigger).start(archive_root)
     bad = records.where(payload_object("payload").isNull()).select("record_id", "received_at", "payload")

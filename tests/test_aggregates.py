@@ -66,9 +66,9 @@ def test_row_order_does_not_matter(spark, golden):
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
 
 
-def test_summary_plan_has_one_shuffle_and_no_python(spark, tables):
-    plan = aggregates.cart_summary(cart_events(spark, tables))._jdf.queryExecution() \
-        .executedPlan().toString()
+@pytest.mark.parametrize("reduce", [aggregates.cart_summary, aggregates.cart_features])
+def test_reduction_plans_have_one_shuffle_and_no_python(spark, tables, reduce):
+    plan = reduce(cart_events(spark, tables))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "BatchEvalPython" not in plan
 

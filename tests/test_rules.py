@@ -117,3 +117,25 @@ def test_audit_counts_every_copy_of_a_record_delivered_many_times(spark):
     found = rules.audit_cart_actions(add.unionByName(remove))
     counts = {(r["seq"], r["reason"]): r["count"] for r in found.groupBy("seq", "reason").count().collect()}
     assert counts == {(1, "add_present"): copies - 1}
+
+
+def test_sample_record_sits_on_the_outcome_boundary(spark):
+    # The one concrete scoring record of the shop: 9 adds and 1 removal leave 8
+    # products, exactly 4 of them below 9000, which is a purchase.
+    added = "8956-10134-10229-6903-8714-13720-6297-10636-8966".split("-")
+    rows = [("productAdded", 1464000379 + i, 4634, 13661535770434, p, "", i, ARRIVAL)
+            for i, p in enumerate(added)]
+    rows.append(("productRemoved", 1464000379 + 20, 4634, 13661535770434, "8956", "", 20, ARRIVAL))
+    out = rules.classify_cart_outcome(events(spark, rows)).collect()[0]
+    assert (out["n_items"], out["n_below"], out["outcome"]) == (8, 4, "cartBuy")
+    contents = rules.replay_cart_contents(events(spark, rows)).collect()[0]["items"]
+    assert "-".join(map(str, contents)) == "10134-10229-6903-8714-13720-6297-10636-8966"
+
+
+def test_added_minus_removed_is_the_basket_size_on_complete_carts(spark):
+    g = golden_events(spark)
+    from cartlytics.operators.aggregates import cart_features
+    feats = {r["cart"]: r for r in cart_features(g).collect()}
+    for cart in (1, 2):
+        f = feats[cart]
+        assert f["added"] - f["removed"] == len(f["productlist"].split("-"))

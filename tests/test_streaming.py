@@ -103,3 +103,40 @@ def test_archive_stream_files_valid_records_and_quarantines_the_rest(spark):
     assert sorted(r["seq"] for r in archived.collect()) == [1, 2]
     assert archived.where(F.col("hour") == "11").count() == 1
     assert [r["record_id"] for r in spark.read.parquet(f"{base}/bad").collect()] == [3]
+
+
+def test_rows_arriving_after_their_hour_closed_are_dropped(spark):
+    base = tempfile.mkdtemp(prefix="run-stream-")
+    cart_table.create_cart_table(spark, "late_t", f"{base}/table", sliced=True)
+    _feed(spark, f"{base}/in", ROWS + CLOSERS, "a")
+
+    def run():
+        jobs.stream_hourly_cart_summary(_stream(spark, f"{base}/in"), "late_t", f"{base}/ck",
+                                        trigger=UNTIL_DONE).awaitTermination()
+    run()
+    _feed(spark, f"{base}/in", CLOSERS, "b")
+    run()
+    before = spark_bag(cart_table.read_cart_table(spark, "late_t"))
+    # A made-up record for the closed hour 10 that shows up after the watermark passed it.
+    _feed(spark, f"{base}/in", [("productAdded", 1020, 7, 1, "9600", "", 50, at(10, 59))], "c")
+    _feed(spark, f"{base}/in", CLOSERS, "d")
+    run()
+    assert spark_bag(cart_table.read_cart_table(spark, "late_t")) == before
+
+
+def test_streamed_scores_equal_batch_scores(spark):
+    from cartlytics.ml import dataset, model, scoring
+    from cartlytics.tables import read_table
+    from tests.conftest import data_dir
+    history = read_table(spark, data_dir("sf0.001"), "feature_history")
+    train = dataset.sequential_split(history).where("split = 'train'") \
+        .withColumn("label", F.col("buy").cast("double"))
+    fitted = model.fit(train)
+    base = tempfile.mkdtemp(prefix="run-stream-")
+    requests = read_table(spark, data_dir("sf0.001"), "score_requests")
+    requests.write.parquet(f"{base}/in")
+    stream = spark.readStream.schema(requests.schema).parquet(f"{base}/in")
+    jobs.stream_score_requests(fitted, stream, f"{base}/out", f"{base}/ck",
+                               trigger=UNTIL_DONE).awaitTermination()
+    streamed = spark.read.parquet(f"{base}/out")
+    assert spark_bag(streamed) == spark_bag(scoring.score_requests(fitted, requests), streamed.columns)

@@ -140,3 +140,25 @@ def test_streamed_scores_equal_batch_scores(spark):
                                trigger=UNTIL_DONE).awaitTermination()
     streamed = spark.read.parquet(f"{base}/out")
     assert spark_bag(streamed) == spark_bag(scoring.score_requests(fitted, requests), streamed.columns)
+
+
+def test_hourly_summary_streams_from_the_json_archive(spark):
+    from cartlytics.sources.archive import ARCHIVE_SCHEMA, TIMESTAMP_FORMAT, write_event_archive
+    base = tempfile.mkdtemp(prefix="run-stream-")
+    write_event_archive(events(spark, ROWS + CLOSERS), f"{base}/archive")
+    cart_table.create_cart_table(spark, "from_archive_t", f"{base}/table", sliced=True)
+
+    def run():
+        stream = (spark.readStream.schema(ARCHIVE_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
+                  .json(f"{base}/archive"))
+        jobs.stream_hourly_cart_summary(stream, "from_archive_t", f"{base}/ck",
+                                        trigger=UNTIL_DONE).awaitTermination()
+    run()
+    # A second closing record rewrites the (never closed) hour folder with a new file.
+    write_event_archive(events(spark, [("login", None, None, -1, "0", "", 101, at(14, 11))]),
+                        f"{base}/archive")
+    run()
+    got = cart_table.read_cart_table(spark, "from_archive_t").select(*LOADED)
+    cart_table.create_cart_table(spark, "from_archive_batch", f"{base}/batch", sliced=True)
+    want = backfill_hourly_summaries(spark, events(spark, ROWS), "from_archive_batch")
+    assert spark_bag(got) == spark_bag(want, got.columns)

@@ -26,14 +26,16 @@ from cartlytics.sources.archive import PARTITIONS, RECORDS_PER_FILE, TIMESTAMP_F
 
 CLOSE_DELAY = "300 seconds"
 DELIVERY_INTERVAL = "300 seconds"
+# Default trigger of the windowed and scoring jobs; pass {"availableNow": True}
+# to process what is there and stop, as a replay or a backfill does.
+DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
 def _start(writer, trigger: dict | None):
-    trigger = trigger or {"availableNow": True}
-    return writer.trigger(**trigger)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER))
 
 
-def _hour_windows(events: DataFrame, delay: str) -> DataFrame:
+def _watermarked(events: DataFrame, delay: str) -> DataFrame:
     return events.withWatermark("arrival_ts", delay)
 
 
@@ -84,7 +86,7 @@ def stream_hourly_cart_summary(events: DataFrame, table: str, checkpoint: str,
     Each closed hour is emitted once (append mode) and written with a
     slice overwrite, so a batch replayed after a failure adds nothing.
     """
-    summary = (_hour_windows(events, delay)
+    summary = (_watermarked(events, delay)
                .where(F.col("type").isNotNull())
                .groupBy(F.window("arrival_ts", "1 hour"), "cart")
                .agg(*summary_measures()))
@@ -107,7 +109,7 @@ def stream_abandonment_kpis(events: DataFrame, sink: str, checkpoint: str,
     are emitted together and reduced to the hour's row in the batch writer,
     which overwrites that hour's folder of the Parquet sink.
     """
-    per_cart = (_hour_windows(events, delay)
+    per_cart = (_watermarked(events, delay)
                 .where(F.col("type").isNotNull() & F.col("cart").isNotNull())
                 .groupBy(F.window("arrival_ts", "1 hour"), "cart")
                 .agg(F.max(is_type(BUY).cast("int")).alias("bought"),
@@ -133,7 +135,7 @@ def stream_abandonment_kpis(events: DataFrame, sink: str, checkpoint: str,
 def stream_event_type_counts(events: DataFrame, sink: str, checkpoint: str,
                              delay: str = CLOSE_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """Per arrival hour and exact type text: rows and rows without an event time."""
-    counts = (_hour_windows(events, delay)
+    counts = (_watermarked(events, delay)
               .groupBy(F.window("arrival_ts", "1 hour"), "type")
               .agg(F.count(F.lit(1)).alias("n_rows"),
                    F.count_if(F.col("timestamp").isNull()).alias("n_null_timestamp"))

@@ -20,11 +20,12 @@ def dedupe_cart_events(events: DataFrame) -> DataFrame:
     records combine map-side before the shuffle.
     """
     readable = events.where(F.coalesce(*[F.col(c).cast("string") for c in RECORD_FIELDS]).isNotNull())
+    # Rows sharing a seq are identical, so the arrival of the smallest seq is exact.
+    # Both aggregates keep fixed-width buffers, so Spark hash-aggregates them.
     return (readable.groupBy(*RECORD_FIELDS)
-            .agg(F.min(F.struct("seq", "arrival_ts")).alias("first"),
+            .agg(F.min("seq").alias("seq"), F.min_by("arrival_ts", "seq").alias("arrival_ts"),
                  F.count(F.lit(1)).alias("n_copies"))
-            .select(*RECORD_FIELDS, F.col("first.seq").alias("seq"),
-                    F.col("first.arrival_ts").alias("arrival_ts"), "n_copies"))
+            .select(*RECORD_FIELDS, "seq", "arrival_ts", "n_copies"))
 
 
 _DIGITS = r"^[0-9]+\z"

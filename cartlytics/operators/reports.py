@@ -141,16 +141,26 @@ def arrival_lag_by_hour(events: DataFrame, late_after: int = 3600) -> DataFrame:
 
 
 def cart_fragment_report(events: DataFrame) -> DataFrame:
-    """Carts whose events arrived in two or more hours (split into partial rows)."""
+    """Carts whose events arrived in two or more hours (split into partial rows).
+
+    Hours are aggregated as epoch-hour numbers (fixed width, so both levels
+    hash-aggregate) and formatted only for the reported rows.
+    """
+    epoch_hour = F.floor(F.unix_micros("arrival_ts") / F.lit(3_600_000_000)).cast("bigint")
     per_hour = (_typed_carts(events)
-                .groupBy("cart", hour_key().alias("hour"))
+                .groupBy("cart", epoch_hour.alias("h"))
                 .agg(F.count(F.lit(1)).alias("n")))
+
+    def as_key(c: str):
+        return hour_key(F.timestamp_seconds(F.col(c) * F.lit(3600)))
+
     return (per_hour.groupBy("cart")
             .agg(F.count(F.lit(1)).cast("int").alias("n_hours"),
-                 F.min("hour").alias("first_hour"),
-                 F.max("hour").alias("last_hour"),
+                 F.min("h").alias("first"), F.max("h").alias("last"),
                  F.sum("n").alias("n_rows"))
-            .where(F.col("n_hours") >= 2))
+            .where(F.col("n_hours") >= 2)
+            .select("cart", "n_hours", as_key("first").alias("first_hour"),
+                    as_key("last").alias("last_hour"), "n_rows"))
 
 
 def hourly_event_type_counts(events: DataFrame) -> DataFrame:
@@ -329,19 +339,17 @@ def product_abandonment_lift(events: DataFrame) -> DataFrame:
                        F.array_distinct(F.filter(F.transform(split_ids("productlist"),
                                                              lambda p: base10_long(p)),
                                                  lambda p: p.isNotNull())).alias("ids")))
-    overall = baskets.agg(F.count(F.lit(1)).alias("n_all"),
-                          F.count_if("discarded").alias("n_all_discarded")) \
-        .withColumn("k", F.lit(1))
+    # The overall discard share is one pair of numbers, computed first and
+    # applied as literals (no join against a one-row table).
+    n_all, n_all_discarded = baskets.agg(F.count(F.lit(1)), F.count_if("discarded")).first()
     per_product = (baskets.select("discarded", F.explode("ids").alias("product"))
                    .groupBy("product")
                    .agg(F.count(F.lit(1)).alias("n_baskets"),
-                        F.count_if("discarded").alias("n_discarded"))
-                   .withColumn("k", F.lit(1)))
+                        F.count_if("discarded").alias("n_discarded")))
     share = F.col("n_discarded") / F.col("n_baskets")
-    base = F.col("n_all_discarded") / F.col("n_all")
-    return (per_product.join(overall, "k")
-            .select("product", "n_baskets", "n_discarded", share.alias("discard_share"),
-                    F.when(base > 0, share / base).alias("lift")))
+    lift = share / F.lit(n_all_discarded / n_all) if n_all and n_all_discarded else F.lit(None)
+    return per_product.select("product", "n_baskets", "n_discarded", share.alias("discard_share"),
+                              lift.cast("double").alias("lift"))
 
 
 def customer_outcome_trend(events: DataFrame, days: int = 7) -> DataFrame:

@@ -180,19 +180,21 @@ def _table_name(folder: str) -> str:
 
 def run_create_cart_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the warehouse rows into a new clustered, sorted cart table and read it back."""
+    rows = _warehouse(spark, tables_dir)
     folder = new_run_folder(spark, "cart-table")
     name = _table_name(folder)
-    cart_table.create_cart_table(spark, name, folder)
-    cart_table.append_rows(_warehouse(spark, tables_dir), name)
+    cart_table.create_cart_table(spark, name, folder, buckets=cart_table.buckets_for(rows.count()))
+    cart_table.append_rows(rows, name)
     return cart_table.read_cart_table(spark, name).select(*WAREHOUSE_COLUMNS)
 
 
 def run_repair_warehouse_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the warehouse rows into a cart table, then rewrite it without double loads."""
+    rows = _warehouse(spark, tables_dir)
     folder = new_run_folder(spark, "cart-table")
     name = _table_name(folder)
-    cart_table.create_cart_table(spark, name, folder)
-    cart_table.append_rows(_warehouse(spark, tables_dir), name)
+    cart_table.create_cart_table(spark, name, folder, buckets=cart_table.buckets_for(rows.count()))
+    cart_table.append_rows(rows, name)
     repaired = warehouse.repair_warehouse_duplicates(cart_table.read_cart_table(spark, name))
     cart_table.replace_contents(spark, repaired, name)
     return cart_table.read_cart_table(spark, name).select(*WAREHOUSE_COLUMNS)

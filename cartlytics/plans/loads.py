@@ -171,10 +171,19 @@ def _with_delta(spark: SparkSession, archive: DataFrame, delta_root: str) -> Dat
 
 # ---- jobs over a tables folder ---------------------------------------------
 
-def _new_table(spark: SparkSession, purpose: str, sliced: bool = True) -> tuple[str, str]:
+def largest_hour(events: DataFrame) -> int:
+    """Rows of the busiest arrival hour: an upper bound on a slice's summary rows."""
+    top = events.groupBy(hour_key().alias("h")).agg(F.count(F.lit(1)).alias("n")) \
+        .agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
+def _new_table(spark: SparkSession, purpose: str, rows_per_slice: int,
+               sliced: bool = True) -> tuple[str, str]:
     folder = new_run_folder(spark, purpose)
     name = "carts_" + folder.rstrip("/").rsplit("-", 1)[-1]
-    cart_table.create_cart_table(spark, name, f"{folder}/table", sliced=sliced)
+    cart_table.create_cart_table(spark, name, f"{folder}/table",
+                                 buckets=cart_table.buckets_for(rows_per_slice), sliced=sliced)
     return folder, name
 
 
@@ -209,7 +218,7 @@ def run_write_features_csv(spark: SparkSession, tables_dir: str, day: str = DEFA
 
 def run_hourly_cart_summary_load(spark: SparkSession, tables_dir: str,
                                  run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    folder, name = _new_table(spark, "hourly-load")
+    folder, name = _new_table(spark, "hourly-load", largest_hour(cart_events(spark, tables_dir)))
     return hourly_cart_summary_load(spark, archive_for(spark, tables_dir), name,
                                     f"{folder}/staging", run_time)
 
@@ -217,14 +226,15 @@ def run_hourly_cart_summary_load(spark: SparkSession, tables_dir: str,
 def run_catch_up_hourly_loads(spark: SparkSession, tables_dir: str,
                               last_loaded: str = DEFAULT_LAST_LOADED,
                               run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    folder, name = _new_table(spark, "catch-up")
+    folder, name = _new_table(spark, "catch-up", largest_hour(cart_events(spark, tables_dir)))
     return catch_up_hourly_loads(spark, archive_for(spark, tables_dir), name, f"{folder}/staging",
                                  f"{folder}/last_loaded_hour", last_loaded, run_time)
 
 
 def run_backfill_hourly_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, name = _new_table(spark, "backfill")
-    return backfill_hourly_summaries(spark, cart_events(spark, tables_dir), name)
+    events = cart_events(spark, tables_dir)
+    _, name = _new_table(spark, "backfill", largest_hour(events))
+    return backfill_hourly_summaries(spark, events, name)
 
 
 def run_daily_feature_export(spark: SparkSession, tables_dir: str,
@@ -239,8 +249,9 @@ def run_backfill_daily_features(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_load_staging_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder, name = _new_table(spark, "staging-load")
     lines = read_table(spark, tables_dir, "staging_files").select("path", "line_no", "line")
+    per_file = lines.groupBy("path").count().agg(F.max("count")).first()[0]
+    folder, name = _new_table(spark, "staging-load", int(per_file or 0))
     return load_staging_summaries(spark, lines, name, f"{folder}/quarantine")
 
 

@@ -15,6 +15,22 @@ from pyspark.sql import functions as F
 from cartlytics.schemas import WAREHOUSE_COLUMNS
 
 DEFAULT_BUCKETS = 8
+ROWS_PER_BUCKET_FILE = 1_000_000
+MAX_BUCKETS = 1024
+
+
+def buckets_for(rows_per_slice: int) -> int:
+    """Bucket count for a table whose slices hold about ``rows_per_slice`` rows.
+
+    A power of two giving each bucket file of a slice about
+    ``ROWS_PER_BUCKET_FILE`` rows, at most ``MAX_BUCKETS``: many tiny bucket
+    files cost more to write and list than they save when reading.
+    """
+    need = max(1, -(-int(rows_per_slice or 0) // ROWS_PER_BUCKET_FILE))
+    buckets = 1
+    while buckets < need and buckets < MAX_BUCKETS:
+        buckets *= 2
+    return buckets
 
 _DDL_COLUMNS = ("customer INT, cart BIGINT, duration INT, buy STRING, added INT, removed INT, "
                 "thinking INT, cartstart BIGINT, cartstarttime TIMESTAMP")

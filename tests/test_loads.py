@@ -142,3 +142,10 @@ def test_merge_stream_tail_twice_adds_nothing(spark):
     again = loads.merge_stream_tail(spark, archive, tail, f"{base}/delta", f"{base}/quarantine")
     assert again.count() == 5
     assert spark.read.parquet(f"{base}/quarantine").where("record_id = 12").count() >= 1
+
+
+def test_bucket_count_follows_slice_size():
+    assert cart_table.buckets_for(0) == 1
+    assert cart_table.buckets_for(900_000) == 1
+    assert cart_table.buckets_for(3_000_000) == 4
+    assert cart_table.buckets_for(10 ** 12) == cart_table.MAX_BUCKETS

@@ -218,16 +218,20 @@ def run_write_features_csv(spark: SparkSession, tables_dir: str, day: str = DEFA
 
 def run_hourly_cart_summary_load(spark: SparkSession, tables_dir: str,
                                  run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    folder, name = _new_table(spark, "hourly-load", largest_hour(cart_events(spark, tables_dir)))
-    return hourly_cart_summary_load(spark, archive_for(spark, tables_dir), name,
-                                    f"{folder}/staging", run_time)
+    archive = archive_for(spark, tables_dir)
+    rows = scan_hour_slice(spark, archive, previous_hour_key(run_time)).count()
+    folder, name = _new_table(spark, "hourly-load", rows)
+    return hourly_cart_summary_load(spark, archive, name, f"{folder}/staging", run_time)
 
 
 def run_catch_up_hourly_loads(spark: SparkSession, tables_dir: str,
                               last_loaded: str = DEFAULT_LAST_LOADED,
                               run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    folder, name = _new_table(spark, "catch-up", largest_hour(cart_events(spark, tables_dir)))
-    return catch_up_hourly_loads(spark, archive_for(spark, tables_dir), name, f"{folder}/staging",
+    archive = archive_for(spark, tables_dir)
+    rows = max([scan_hour_slice(spark, archive, h).count()
+                for h in hours_after(last_loaded, run_time)] or [0])
+    folder, name = _new_table(spark, "catch-up", rows)
+    return catch_up_hourly_loads(spark, archive, name, f"{folder}/staging",
                                  f"{folder}/last_loaded_hour", last_loaded, run_time)
 
 

@@ -149,3 +149,21 @@ def test_bucket_count_follows_slice_size():
     assert cart_table.buckets_for(900_000) == 1
     assert cart_table.buckets_for(3_000_000) == 4
     assert cart_table.buckets_for(10 ** 12) == cart_table.MAX_BUCKETS
+
+
+def test_staging_load_twice_loads_each_slice_once(spark):
+    base = folder()
+    cart_table.create_cart_table(spark, "staging_t", f"{base}/table", sliced=True)
+    # Made-up staging lines of two hour folders, one of them malformed.
+    lines = spark.createDataFrame([
+        ("staging/2024/01/01/22/part-r-00000", 1, '7,1,110,false,1,0,0,1000,""'),
+        ("staging/2024/01/01/22/part-r-00000", 2, '8,2,40,true,3,1,0,2000,""'),
+        ("staging/2024/01/01/23/part-r-00000", 1, '9,3,5,true,0,0,,3000,""'),
+        ("staging/2024/01/01/23/part-r-00000", 2, '9,3,5,tr'),
+    ], "path string, line_no int, line string")
+    first = loads.load_staging_summaries(spark, lines, "staging_t", f"{base}/quarantine")
+    assert first.count() == 3
+    loads.load_staging_summaries(spark, lines, "staging_t", f"{base}/quarantine")
+    table = cart_table.read_cart_table(spark, "staging_t")
+    assert table.count() == 3
+    assert sorted(r["slice"] for r in table.collect()) == ["2024/01/01/22", "2024/01/01/22", "2024/01/01/23"]

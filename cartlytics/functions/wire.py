@@ -16,14 +16,23 @@ _FIELDS_AS_VARIANT = "struct<" + ",".join(f"{f}:variant" for f in RECORD_FIELDS)
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def payload_object(payload: str | Column = "payload") -> Column:
+def parsed_payload(payload: str | Column = "payload") -> Column:
+    """The payload parsed once into a VARIANT; null when it is not valid JSON."""
+    return F.try_parse_json(F.col(payload) if isinstance(payload, str) else payload)
+
+
+def payload_object(payload: str | Column = "payload", parsed: Column | None = None) -> Column:
     """The payload's six record fields as VARIANT values; null unless it is one JSON object."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.try_parse_json(p)
+    parsed = parsed if parsed is not None else parsed_payload(payload)
     return F.when(F.schema_of_variant(parsed).startswith("OBJECT<"),
                   F.try_variant_get(parsed, "$", _FIELDS_AS_VARIANT))
 
 
+def object_keys(parsed: Column) -> Column:
+    """Top-level keys of a parsed JSON object (null for anything else)."""
+    return F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
+
+
 def kind(v: Column) -> Column:
     """JSON kind of a VARIANT value: STRING, BIGINT, DOUBLE, DECIMAL(p,s), VOID (null), ..."""
     return F.schema_of_variant(v)

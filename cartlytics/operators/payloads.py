@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlytics.functions.wire import field_values, payload_object, wrong_kind
+from cartlytics.functions.wire import (
+    field_values, object_keys, parsed_payload, payload_object, wrong_kind,
+)
 from cartlytics.schemas import RECORD_FIELDS
 
 
@@ -25,7 +27,7 @@ def stream_payload_issues(records: DataFrame) -> DataFrame:
     """One row per (record, issue, field) for payloads that depart from the format."""
     payload = F.col("payload")
     obj = F.col("_obj")
-    keys = F.json_object_keys(payload)
+    keys = F.col("_keys")
     blank = payload.rlike(r"^\s*\z")
     per_field = []
     for name in RECORD_FIELDS:
@@ -42,7 +44,9 @@ def stream_payload_issues(records: DataFrame) -> DataFrame:
     issues = (F.when(blank, F.array(whole.withField("issue", F.lit("empty"))))
               .when(obj.isNull(), F.array(whole.withField("issue", F.lit("not_object"))))
               .otherwise(object_issues))
-    return (records.withColumn("_obj", payload_object("payload"))
+    return (records.withColumn("_parsed", parsed_payload("payload"))
+            .withColumn("_obj", payload_object(parsed=F.col("_parsed")))
+            .withColumn("_keys", object_keys(F.col("_parsed")))
             .select("record_id", "received_at", F.explode(issues).alias("i"))
             .select("record_id", "received_at", F.col("i.issue").alias("issue"),
                     F.col("i.field").alias("field")))

@@ -53,6 +53,25 @@ def broken_rules() -> Column:
                     lambda x: x.isNotNull())
 
 
+def cart_anomaly_report(events: DataFrame) -> DataFrame:
+    """Carts whose typed rows break the one-cart shape: several customer ids,
+    several purchase/discard events, or no login or more than one.
+
+    Counted per (cart, customer) first and then per cart, so a cart with very
+    many rows is combined map-side at both levels.
+    """
+    per_customer = (events.where(F.col("type").isNotNull() & F.col("cart").isNotNull())
+                    .groupBy("cart", "customer")
+                    .agg(F.count_if(F.col("type") == "login").alias("logins"),
+                         F.count_if(F.col("type").isin(BUY, DISCARD)).alias("terminal")))
+    per_cart = per_customer.groupBy("cart").agg(
+        F.count("customer").alias("n_customers"),
+        F.sum("logins").alias("n_logins"),
+        F.sum("terminal").alias("n_terminal"))
+    return per_cart.where((F.col("n_customers") > 1) | (F.col("n_logins") != 1)
+                          | (F.col("n_terminal") > 1))
+
+
 def validate_cart_events(events: DataFrame) -> DataFrame:
     """One row per (event row, broken rule); rows that break nothing give none."""
     return (events.select("seq", "arrival_ts", F.explode(broken_rules()).alias("rule")))
@@ -95,3 +114,13 @@ WITH r AS (
 SELECT seq, arrival_ts, rule FROM (SELECT seq, arrival_ts, unnest(rules) AS rule FROM r)
 WHERE rule IS NOT NULL
 """
+
+CART_ANOMALY_REPORT_SQL = """
+SELECT cart, count(DISTINCT customer) AS n_customers,
+       count(*) FILTER (WHERE type = 'login') AS n_logins,
+       count(*) FILTER (WHERE type IN ('cartBuy', 'cartDiscard')) AS n_terminal
+FROM cart_events WHERE type IS NOT NULL AND cart IS NOT NULL
+GROUP BY cart
+HAVING count(DISTINCT customer) > 1 OR count(*) FILTER (WHERE type = 'login') <> 1
+    OR count(*) FILTER (WHERE type IN ('cartBuy', 'cartDiscard')) > 1
+"""

@@ -126,6 +126,10 @@ def run_outcome_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.outcome_rule_audit(cart_events(spark, tables_dir))
 
 
+def run_cart_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.cart_anomaly_report(cart_events(spark, tables_dir))
+
+
 def run_dedupe_cart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """De-duplicate the archive and write the result as a new Parquet table."""
     out = new_run_folder(spark, "deduped-events")

@@ -36,6 +36,7 @@ EVENT_CASES = [
     (rules.audit_cart_actions, rules.AUDIT_CART_ACTIONS_SQL),
     (quality.dedupe_cart_events, quality.DEDUPE_CART_EVENTS_SQL),
     (quality.validate_cart_events, quality.VALIDATE_CART_EVENTS_SQL),
+    (quality.cart_anomaly_report, quality.CART_ANOMALY_REPORT_SQL),
 ]
 
 WAREHOUSE_CASES = [

@@ -16,3 +16,10 @@ def test_lists_jobs(capsys):
 def test_runs_a_job(spark, capsys):
     assert main(["run", "daily_cart_funnel", "--tables", data_dir("sf0.001"), "--show", "2"]) == 0
     assert "n_carts" in capsys.readouterr().out
+
+
+def test_passes_job_parameters(spark, capsys):
+    assert main(["run", "events_of_type", "--tables", data_dir("sf0.001"),
+                 "--param", "event_type=cartBuy", "--show", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "cartBuy" in out and "productAdded" not in out

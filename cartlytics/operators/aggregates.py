@@ -102,6 +102,24 @@ def cart_summary(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
             .select(*keys, *SUMMARY_COLUMNS))
 
 
+def cart_ordered_lists() -> Column:
+    """Aggregate: one sorted list holding the cart's added ids, removed ids and
+    final lists, tagged 0, 1 and 2. Each row feeds at most one of the three
+    lists, so one buffer and one sort serve all of them."""
+    kind = (F.when(is_type(ADDED), F.lit(0)).when(is_type(REMOVED), F.lit(1))
+            .when(is_type(BUY) | is_type(DISCARD), F.lit(2)))
+    value = F.when(kind < 2, F.col("product")).otherwise(F.col("productlist"))
+    item = F.struct(kind.alias("k"), _ts().isNull().alias("ts_null"), _ts().alias("ts"),
+                    F.col("seq").alias("seq"), value.alias("v"))
+    return F.array_sort(F.collect_list(F.when(kind.isNotNull() & value.isNotNull(), item)))
+
+
+def joined_part(lists: Column, kind: int) -> Column:
+    """The values of one tag of ``cart_ordered_lists`` joined by '-' ('' when none)."""
+    picked = F.filter(lists, lambda x: x["k"] == F.lit(kind))
+    return F.coalesce(F.array_join(F.transform(picked, lambda x: x["v"]), "-"), F.lit(""))
+
+
 def feature_measures() -> list[Column]:
     return [
         cart_customer().alias("customer"),
@@ -110,9 +128,7 @@ def feature_measures() -> list[Column]:
         cart_added_count().alias("added"),
         cart_removed_count().alias("removed"),
         cart_thinking_time().alias("thinking"),
-        cart_products_added().alias("productsadded"),
-        cart_products_removed().alias("productsremoved"),
-        cart_product_list().alias("productlist"),
+        cart_ordered_lists().alias("_lists"),
         cart_start().alias("timestamp"),
     ]
 
@@ -124,8 +140,12 @@ FEATURE_OUTPUT = ["customer", "cart", "duration", "buy", "added", "removed", "th
 def cart_features(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One ML feature row per cart (per extra key, e.g. an arrival day)."""
     keys = keys or []
+    lists = F.col("_lists")
     return (typed_events(events)
             .groupBy(*keys, "cart").agg(*feature_measures())
+            .withColumn("productsadded", joined_part(lists, 0))
+            .withColumn("productsremoved", joined_part(lists, 1))
+            .withColumn("productlist", joined_part(lists, 2))
             .select(*keys, *FEATURE_OUTPUT))
 
 

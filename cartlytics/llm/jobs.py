@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartlytics.llm import simhash, toxicity
+from cartlytics.llm import decontamination, exact_dedup, licences, mixing, simhash, toxicity, url_filters
 from cartlytics.session import shared_folder
 
 
@@ -35,3 +35,31 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_groups(table(spark, folder, "documents"))
+
+
+def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The id that stays for every document's exact text, and how many share it."""
+    return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page, by rules and by the cascade of blocked hosts."""
+    pages = table(spark, folder, "pages")
+    hosts = url_filters.url_parts(pages).select("host").where(url_filters.listed_hosts())
+    return url_filters.judge_urls(pages, hosts)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence of every document that is one, and licence notices on lines of their own."""
+    return licences.scan_licences(table(spark, folder, "documents"), licences.known_licences(spark))
+
+
+def document_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that every document holds, with up to a few errors."""
+    return decontamination.contaminated_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the mix takes of every document so that sources reach their targets."""
+    return mixing.mix_sources(table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -129,12 +129,10 @@ def _stretches(places: list[int], gap: int) -> Iterator[tuple[int, int]]:
 
 def find_items(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
     """Columns doc_id, items (array of item_id and distance), one row per document."""
-    finders = _blocks(benchmark, error_share)
-    spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     kind = "array<struct<item_id: bigint, distance: int>>"
-    for block in finders:
-        shared = spark.sparkContext.broadcast(block)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.array().cast(kind).alias("items"))
+    for block in _blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder(shared.value, error_share)
@@ -146,13 +144,26 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR
                     items = pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))
                     yield pa.record_batch([part.column("doc_id"), part.column("text"), items], names=["doc_id", "text", "items"])
 
-        if "items" not in rows.columns:
-            rows = rows.withColumn("items", F.array().cast(kind))
         rows = rows.mapInArrow(run, f"doc_id long, text string, items {kind}")
     return rows.select("doc_id", "items")
 
 
-def _blocks(benchmark: DataFrame, error_share: float) -> list[list[tuple[int | None, str | None]]]:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
+    """The documents that hold no item, all columns unchanged."""
+    kept = docs
+    for block in _blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            finder = ItemFinder(shared.value, error_share)
+            for batch in batches:
+                yield batch.filter(pa.array([not finder.find(text.as_py()) for text in batch.column("text")], pa.bool_()))
+
+        kept = kept.mapInArrow(run, docs.schema)
+    return kept
+
+
+def _blocks(benchmark: DataFrame) -> list[list[tuple[int | None, str | None]]]:
     """The items in blocks of BLOCK_CHARACTERS; one block at least."""
     blocks: list[list[tuple[int | None, str | None]]] = [[]]
     size = 0

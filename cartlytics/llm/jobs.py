@@ -6,16 +6,26 @@ and the other tables, and returns one row per document (or page).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartlytics.llm import decontamination, exact_dedup, licences, mixing, simhash, toxicity, url_filters
-from cartlytics.session import shared_folder
+from cartlytics.llm import (decontamination, exact_dedup, licences, mixing, simhash, substring_dedup, token_counts,
+                            token_files, toxicity, url_filters)
+from cartlytics.session import new_run_folder, shared_folder
 
+#: Ends each document's token ids.
+END_ID = 2
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder; the session gets a checkpoint folder if it has none."""
+
+def use_checkpoints(spark: SparkSession) -> None:
+    """Give the session a checkpoint folder if it has none."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_checkpoints(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -63,3 +73,33 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document so that sources reach their targets."""
     return mixing.mix_sources(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_piece_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and greedy word pieces of every document, by a byte-level vocabulary file."""
+    pieces = token_counts.vocabulary_pieces(_tokenizer_file(vocabulary, "byte_bpe_50k.json"))
+    return token_counts.count_pieces(table(spark, folder, "documents"), pieces)
+
+
+def document_token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Writes all documents as files of token ids and reads every document back from them."""
+    return token_digests(spark, table(spark, folder, "documents"), tokenizer)
+
+
+def token_digests(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    text = _tokenizer_file(tokenizer, "word_bpe_49k.json")
+    out = new_run_folder(spark, "token-files")
+    out = out if "://" in out or out.startswith("file:") else f"file://{out}"
+    return token_files.read_token_digests(token_files.write_token_files(docs, text, END_ID, out))
+
+
+def _tokenizer_file(path: str | None, name: str) -> str:
+    """The tokenizer file at the path, or else the named one in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that every document keeps once passages of earlier documents are removed."""
+    kept = substring_dedup.remove_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

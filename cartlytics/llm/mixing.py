@@ -127,13 +127,30 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
                     F.when(F.col("without") <= F.col("best.miss"), none).otherwise(F.col("best.bar")).alias("best")))
     extra = F.when(F.col("bar") <= F.col("best"), 1).otherwise(0)
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.col("whole") + extra).cast("int")
-    return (rated.join(best, F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies")))
+    return _closest(rated.join(best, F.col("source").eqNullSafe(F.col("of")))
+                    .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies")).checkpoint())
+
+
+def _closest(mixed: DataFrame) -> DataFrame:
+    """Adds or removes one copy of the document in each source that brings its words closest to the target."""
+    cells = mixed.groupBy("source", "size", "copies").agg(
+        F.first("target").alias("target"), F.count("*").alias("documents"), F.min("doc_id").alias("doc_id"))
+    short = F.first("target").over(Window.partitionBy("source")) - F.sum(
+        F.col("documents") * F.col("size") * F.col("copies")).over(Window.partitionBy("source"))
+    change = F.when(short > 0, F.when(F.col("copies") < MOST_COPIES, 1)).otherwise(F.when(F.col("copies") > 0, -1))
+    best = (cells.select("source", "size", "doc_id", F.abs(short).alias("short"), change.alias("change"))
+            .where("change is not null and doc_id is not null and abs(short - size) < short")
+            .groupBy("source").agg(F.min(F.struct(F.abs(F.col("short") - F.col("size")), "size", "doc_id", "change")).alias("best"))
+            .select(F.col("best.doc_id").alias("changed_id"), F.col("source").alias("changed_source"), F.col("best.change").alias("change")))
+    return (mixed.join(best, (F.col("doc_id") == F.col("changed_id")) & F.col("source").eqNullSafe(F.col("changed_source")), "left")
+            .select("doc_id", "source", "size", "source_size", "target",
+                    (F.col("copies") + F.coalesce("change", F.lit(0))).cast("int").alias("copies")))
 
 
 def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, columns unchanged."""
-    copies = mix_sources(docs, weights).select(F.col("doc_id").alias("of"), "copies").dropDuplicates(["of"])
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of"))).drop("of")
-            .where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(docs.columns))
+    copies = (mix_sources(docs, weights).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+              .select(F.struct("doc_id", F.sequence(F.lit(1), "copies").alias("each")).alias("mixed_document")))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_document.doc_id"]))
+            .select(*(docs[f"`{c}`"] for c in docs.columns), F.explode(copies["mixed_document.each"]).alias("mixed_copy"))
+            .drop("mixed_copy"))

@@ -7,7 +7,8 @@ text; a longer document forms a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,18 @@ SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
+_BUILT: dict[tuple[str, int], Any] = {}
+
+
+def built_once(kind: str, key: int, build: Callable[[], Any]) -> Any:
+    """What ``build`` gave for the key, kept between the tasks of a Python worker; one of each kind."""
+    if (kind, key) not in _BUILT:
+        for old in [k for k in _BUILT if k[0] == kind]:
+            del _BUILT[old]
+        _BUILT[kind, key] = build()
+    return _BUILT[kind, key]
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column (null as empty) and each text's bounds in them."""
     filled = pc.fill_null(column.cast(pa.large_string()), "")
@@ -27,11 +40,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE_BYTES of text each."""
+def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
+                slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``slice_bytes`` of text each."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        block = np.cumsum(sizes) // SLICE_BYTES
+        block = np.cumsum(sizes) // slice_bytes
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:

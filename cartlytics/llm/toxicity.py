@@ -227,6 +227,18 @@ class ToxicityModel:
             run, "doc_id long, score double")
 
 
+    def drop_toxic(self, docs: DataFrame, reject_at: float = REJECT_AT) -> DataFrame:
+        """The documents that score less than ``reject_at``, all columns unchanged."""
+        shared = docs.sparkSession.sparkContext.broadcast(self.table)
+        highest = self.middle + np.log(reject_at / (1 - reject_at)) / self.slope
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                yield batch.filter(pa.array(strongest_words(shared.value, batch.column("text").to_pylist()) < highest))
+
+        return docs.mapInArrow(run, docs.schema)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the rows of ``labels`` (doc_id, toxic of 0 or 1); other labels are left out.
 

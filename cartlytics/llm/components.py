@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
+#: Links in a partition of the link table, on average; most link tables are small.
+_PARTITION_LINKS = 1 << 19
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns node, root: each linked node and the smallest node it reaches.
 
@@ -17,11 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = (links.where("a <> b")
              .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
              .distinct().checkpoint())
-    before = None
+    parts = 1 + edges.count() // _PARTITION_LINKS
+    edges, before = edges.coalesce(parts), None
     while True:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        edges = _to_smallest(both, larger=True)
-        edges = _to_smallest(edges, larger=False).checkpoint()
+        edges = _to_smallest(_to_smallest(both, larger=True), larger=False).distinct().coalesce(parts).checkpoint()
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first()
         if state == before:
             return edges
@@ -38,4 +42,4 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     else:
         moved = (seen.where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
                  .unionByName(smallest.select("node", F.col("least").alias("root"))))
-    return moved.where("node <> root").distinct()
+    return moved.where("node <> root")

@@ -28,7 +28,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cartlytics.llm.texts import text_slices
 
@@ -117,20 +117,24 @@ def _shorter(order: int) -> Column:
     return F.col("sequence").bitwiseAND(F.lit((1 << _SYMBOL_BITS * order) - 1))
 
 
+def _of_context(value: Column) -> Column:
+    """A sum over the sequences of one context: one for each symbol at most."""
+    return F.sum(value).over(Window.partitionBy(_context()))
+
+
 def shared_backoff(counts: DataFrame) -> DataFrame:
     """Columns sequence (one symbol shorter than those counted) and shared, its probability.
 
-    Continuation counts (how many different symbols stand before a sequence)
-    at each order, interpolated down to a uniform distribution.
+    ``counts`` has distinct sequences. Continuation counts (how many different
+    symbols stand before a sequence) at each order are interpolated down to a
+    uniform distribution.
     """
-    levels = [counts.select("sequence")]
+    levels = [counts]
     for order in range(ORDER - 1, 0, -1):
-        levels.append(levels[-1].select(_shorter(order).alias("sequence"), F.col("sequence").alias("longer"))
-                      .distinct().groupBy("sequence").agg(F.count("*").alias("c")))
+        levels.append(levels[-1].groupBy(_shorter(order).alias("sequence")).agg(F.count("*").alias("c")))
     below = None
     for order, level in zip(range(1, ORDER), reversed(levels[1:])):
-        totals = level.groupBy(_context().alias("context")).agg(F.sum("c").alias("total"), F.count("*").alias("kinds"))
-        level = level.withColumn("context", _context()).join(totals, "context")
+        level = level.withColumns({"total": _of_context(F.col("c")), "kinds": _of_context(F.lit(1))})
         if below is None:
             rest: Column = F.lit(1.0 / (1 << _SYMBOL_BITS))
         else:
@@ -145,28 +149,28 @@ def shared_backoff(counts: DataFrame) -> DataFrame:
 def log_ratios(classes: DataFrame, backoff: DataFrame) -> DataFrame:
     """Columns sequence, is_context, n, ratio: log of toxic over ordinary probability.
 
-    ``classes`` has toxic (0 or 1), sequence, n; ``backoff`` is the
-    shared model. A context's ratio holds for symbols that neither class has seen after it:
-    the shared model cancels out.
+    ``classes`` has toxic (0 or 1), sequence, n; ``backoff`` is the shared
+    model. A context's ratio holds for symbols that neither class has seen
+    after it: the shared model cancels out.
     """
     of = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
-    counts = classes.groupBy("sequence").agg(of(0).alias("n0"), of(1).alias("n1"))
-    contexts = counts.groupBy(_context().alias("context")).agg(
-        *(F.sum(f"n{k}").alias(f"total{k}") for k in (0, 1)),
-        *(F.sum((F.col(f"n{k}") > 0).cast("long")).alias(f"kinds{k}") for k in (0, 1)))
+    seen = (classes.groupBy("sequence").agg(of(0).alias("n0"), of(1).alias("n1"))
+            .withColumns({f"total{k}": _of_context(F.col(f"n{k}")) for k in (0, 1)}
+                         | {f"kinds{k}": _of_context((F.col(f"n{k}") > 0).cast("long")) for k in (0, 1)}
+                         | {"first": F.min("sequence").over(Window.partitionBy(_context()))})
+            .withColumn("short", _shorter(ORDER - 1))
+            .join(backoff.withColumnRenamed("sequence", "short"), "short"))
     # Mass left for the shared model: all of it where the class has not seen the context.
     left = [F.when(F.col(f"total{k}") > 0, DISCOUNT * F.col(f"kinds{k}") / F.col(f"total{k}")).otherwise(1.0)
             for k in (0, 1)]
-    seen = (counts.withColumn("context", _context()).withColumn("short", _shorter(ORDER - 1))
-            .join(contexts, "context")
-            .join(backoff.withColumnRenamed("sequence", "short"), "short"))
     p = [F.when(F.col(f"n{k}") > 0, (F.col(f"n{k}") - DISCOUNT) / F.col(f"total{k}")).otherwise(0.0)
          + left[k] * F.col("shared") for k in (0, 1)]
-    return (seen.select("sequence", F.lit(False).alias("is_context"), (F.col("n0") + F.col("n1")).alias("n"),
-                        F.log(p[1] / p[0]).alias("ratio"))
-            .unionByName(contexts.select(F.col("context").alias("sequence"), F.lit(True).alias("is_context"),
-                                         (F.col("total0") + F.col("total1")).alias("n"),
-                                         F.log(left[1] / left[0]).alias("ratio"))))
+    rows = [F.struct("sequence", F.lit(False).alias("is_context"), (F.col("n0") + F.col("n1")).alias("n"),
+                     F.log(p[1] / p[0]).alias("ratio")),
+            F.when(F.col("sequence") == F.col("first"),
+                   F.struct(_context().alias("sequence"), F.lit(True).alias("is_context"),
+                            (F.col("total0") + F.col("total1")).alias("n"), F.log(left[1] / left[0]).alias("ratio")))]
+    return seen.select(F.explode(F.filter(F.array(*rows), lambda row: row.isNotNull())).alias("row")).select("row.*")
 
 
 def _slots(sequences: np.ndarray, bits: int) -> np.ndarray:

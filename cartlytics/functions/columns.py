@@ -82,7 +82,7 @@ def epoch_to_timestamp(c: str | Column) -> Column:
 
 def base10_long(c: str | Column) -> Column:
     """Text read as a base-10 integer (optional sign, ASCII digits, 64 bits), else null."""
-    return F.when(col(c).rlike(r"^[+-]?[0-9]+$"), col(c).try_cast("bigint"))
+    return F.when(col(c).rlike(r"^[+-]?[0-9]+\z"), col(c).try_cast("bigint"))
 
 
 def order_key(ts: str | Column = "timestamp", seq: str | Column = "seq") -> list[Column]:

@@ -17,8 +17,16 @@ _INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def parsed_payload(payload: str | Column = "payload") -> Column:
-    """The payload parsed once into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(F.col(payload) if isinstance(payload, str) else payload)
+    """The payload parsed into a VARIANT; null when it is not exactly one JSON value.
+
+    The parser stops after the first value. What follows one breaks the payload
+    as the only item of a list or as a value of an object. An object that
+    repeats a key is not valid either.
+    """
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    alone = (F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(payload))
 
 
 def payload_object(payload: str | Column = "payload", parsed: Column | None = None) -> Column:

@@ -29,7 +29,8 @@ def dedupe_cart_events(events: DataFrame) -> DataFrame:
 
 
 _DIGITS = r"^[0-9]+\z"
-_ID_LIST = r"^[0-9]+(-[0-9]+)*\z"
+# A fault in a list of ids joined by "-". Searching for one keeps long lists off the regex stack.
+_LIST_FAULT = r"[^0-9-]|^-|-\z|--"
 
 
 def broken_rules() -> Column:
@@ -47,7 +48,7 @@ def broken_rules() -> Column:
          & (F.col("product").isNull() | ~F.col("product").rlike(_DIGITS))),
         ("bad_productlist", t.isin(BUY, DISCARD)
          & (F.col("productlist").isNull()
-            | ((F.col("productlist") != "") & ~F.col("productlist").rlike(_ID_LIST)))),
+            | ((F.col("productlist") != "") & F.col("productlist").rlike(_LIST_FAULT)))),
     ]
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                     lambda x: x.isNotNull())

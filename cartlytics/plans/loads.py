@@ -27,7 +27,7 @@ from cartlytics.sources.archive import (
     read_event_archive, scan_day_slice, scan_hour_slice, write_event_archive,
 )
 from cartlytics.sources.csv_files import (
-    parse_staging_lines, read_features_csv, read_summary_csv, write_features_csv,
+    FEATURE_CSV_READ, FEATURE_CSV_WRITE, parse_staging_lines, read_features_csv, read_summary_csv, write_features_csv,
     write_summary_csv,
 )
 from cartlytics.plans.common import archive_for
@@ -52,8 +52,7 @@ def load_hour(spark: SparkSession, archive_root: str, table: str, staging_root:
     folder = f"{staging_root}/{hour}"
     write_summary_csv(cart_summary(events), folder)
     staged = read_summary_csv(spark, folder)
-    rows = to_warehouse_rows(staged.drop("cartstarttime")).withColumn("slice", F.lit(hour))
-    cart_table.overwrite_slices(rows, table)
+    cart_table.replace_slice(to_warehouse_rows(staged.drop("cartstarttime")), table, hour)
 
 
 def hourly_cart_summary_load(spark: SparkSession, archive_root: str, table: str,
@@ -111,10 +110,10 @@ def backfill_daily_features(spark: SparkSession, events: DataFrame, features_roo
     (feats.select(*FEATURE_OUTPUT, parts[0].alias("year"), parts[1].alias("month"),
                   parts[2].alias("day"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", "false").option("emptyValue", "").option("nullValue", "")
+     .options(**FEATURE_CSV_WRITE)
      .partitionBy(*FEATURE_FOLDERS).csv(features_root))
     schema = T.StructType(FEATURES.fields + [T.StructField(c, T.StringType()) for c in FEATURE_FOLDERS])
-    back = (spark.read.schema(schema).option("pathGlobFilter", "part*").csv(features_root)
+    back = (spark.read.schema(schema).option("pathGlobFilter", "part*").options(**FEATURE_CSV_READ).csv(features_root)
             .fillna("", subset=["productsadded", "productsremoved", "productlist"]))
     return back.select(F.concat_ws("/", "year", "month", "day").alias("day"), *FEATURE_OUTPUT)
 
@@ -125,15 +124,20 @@ def load_staging_summaries(spark: SparkSession, lines: DataFrame, table: str,
                            quarantine: str) -> DataFrame:
     """Load staged summary lines whose load failed; reject malformed lines.
 
-    Accepted rows replace their slices in the cart table, so loading the
-    same files again loads each slice once. Rejected lines go to the
-    quarantine folder with their path, line number and text.
+    Accepted rows are added to the cart table, and rejected lines go to the
+    quarantine folder with their path, line number and text. The paths of
+    loaded files are kept beside the quarantine, so loading a file again adds
+    nothing to either. Returns the rows added.
     """
+    loaded = f"{quarantine}-loaded-files"
+    if path_exists(spark, loaded):
+        lines = lines.join(spark.read.parquet(loaded).distinct(), "path", "left_anti")
     parsed = parse_staging_lines(lines).checkpoint(eager=True)
     parsed.where(~F.col("accepted")).select("path", "line_no", "line") \
         .write.mode("append").parquet(quarantine)
     accepted = parsed.where(F.col("accepted"))
-    cart_table.overwrite_slices(accepted.select(*LOADED), table)
+    cart_table.append_rows(accepted.select(*LOADED), table)
+    parsed.select("path").distinct().write.mode("append").parquet(loaded)
     return accepted.select("path", "line_no", "slice", *WAREHOUSE_COLUMNS)
 
 
@@ -171,19 +175,10 @@ def _with_delta(spark: SparkSession, archive: DataFrame, delta_root: str) -> Dat
 
 # ---- jobs over a tables folder ---------------------------------------------
 
-def largest_hour(events: DataFrame) -> int:
-    """Rows of the busiest arrival hour: an upper bound on a slice's summary rows."""
-    top = events.groupBy(hour_key().alias("h")).agg(F.count(F.lit(1)).alias("n")) \
-        .agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
-def _new_table(spark: SparkSession, purpose: str, rows_per_slice: int,
-               sliced: bool = True) -> tuple[str, str]:
+def _new_table(spark: SparkSession, purpose: str) -> tuple[str, str]:
     folder = new_run_folder(spark, purpose)
     name = "carts_" + folder.rstrip("/").rsplit("-", 1)[-1]
-    cart_table.create_cart_table(spark, name, f"{folder}/table",
-                                 buckets=cart_table.buckets_for(rows_per_slice), sliced=sliced)
+    cart_table.create_cart_table(spark, name, f"{folder}/table", sliced=True)
     return folder, name
 
 
@@ -219,8 +214,7 @@ def run_write_features_csv(spark: SparkSession, tables_dir: str, day: str = DEFA
 def run_hourly_cart_summary_load(spark: SparkSession, tables_dir: str,
                                  run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     archive = archive_for(spark, tables_dir)
-    rows = scan_hour_slice(spark, archive, previous_hour_key(run_time)).count()
-    folder, name = _new_table(spark, "hourly-load", rows)
+    folder, name = _new_table(spark, "hourly-load")
     return hourly_cart_summary_load(spark, archive, name, f"{folder}/staging", run_time)
 
 
@@ -228,16 +222,14 @@ def run_catch_up_hourly_loads(spark: SparkSession, tables_dir: str,
                               last_loaded: str = DEFAULT_LAST_LOADED,
                               run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     archive = archive_for(spark, tables_dir)
-    rows = max([scan_hour_slice(spark, archive, h).count()
-                for h in hours_after(last_loaded, run_time)] or [0])
-    folder, name = _new_table(spark, "catch-up", rows)
+    folder, name = _new_table(spark, "catch-up")
     return catch_up_hourly_loads(spark, archive, name, f"{folder}/staging",
                                  f"{folder}/last_loaded_hour", last_loaded, run_time)
 
 
 def run_backfill_hourly_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = cart_events(spark, tables_dir)
-    _, name = _new_table(spark, "backfill", largest_hour(events))
+    _, name = _new_table(spark, "backfill")
     return backfill_hourly_summaries(spark, events, name)
 
 
@@ -254,8 +246,7 @@ def run_backfill_daily_features(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_load_staging_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "staging_files").select("path", "line_no", "line")
-    per_file = lines.groupBy("path").count().agg(F.max("count")).first()[0]
-    folder, name = _new_table(spark, "staging-load", int(per_file or 0))
+    folder, name = _new_table(spark, "staging-load")
     return load_staging_summaries(spark, lines, name, f"{folder}/quarantine")
 
 

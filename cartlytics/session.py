@@ -50,6 +50,8 @@ def shared_folder(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="cartlytics-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")

@@ -14,23 +14,8 @@ from pyspark.sql import functions as F
 
 from cartlytics.schemas import WAREHOUSE_COLUMNS
 
-DEFAULT_BUCKETS = 8
-ROWS_PER_BUCKET_FILE = 1_000_000
-MAX_BUCKETS = 1024
-
-
-def buckets_for(rows_per_slice: int) -> int:
-    """Bucket count for a table whose slices hold about ``rows_per_slice`` rows.
-
-    A power of two giving each bucket file of a slice about
-    ``ROWS_PER_BUCKET_FILE`` rows, at most ``MAX_BUCKETS``: many tiny bucket
-    files cost more to write and list than they save when reading.
-    """
-    need = max(1, -(-int(rows_per_slice or 0) // ROWS_PER_BUCKET_FILE))
-    buckets = 1
-    while buckets < need and buckets < MAX_BUCKETS:
-        buckets *= 2
-    return buckets
+#: Buckets of a new table. One that holds billions of rows an hour needs more; the count is fixed for good.
+DEFAULT_BUCKETS = 4
 
 _DDL_COLUMNS = ("customer INT, cart BIGINT, duration INT, buy STRING, added INT, removed INT, "
                 "thinking INT, cartstart BIGINT, cartstarttime TIMESTAMP")
@@ -76,17 +61,14 @@ def bucket_count(spark: SparkSession, name: str) -> int:
 
 
 def _clustered(rows: DataFrame, buckets: int, by_slice: bool) -> DataFrame:
-    """Rows grouped so that each (slice, bucket) file is written by one task.
+    """Rows grouped by slice and bucket, so that few tasks write to one bucket of a slice.
 
-    Spark assigns bucket ``pmod(hash(customer), n)``; clustering on the same
-    expression keeps the file count at one per bucket and slice however many
-    tasks produced the rows. The partition count is explicit so that the
-    adaptive planner keeps the write parallel: it would otherwise merge small
-    partitions and leave a few tasks writing every file one after another.
+    Spark assigns bucket ``pmod(hash(customer), n)``. Rebalancing on the same
+    expression splits the bucket of a customer with very many rows over several
+    tasks, each with a file of its own.
     """
-    keys = (["slice"] if by_slice else []) + [F.expr(f"pmod(hash(customer), {buckets})")]
-    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(writers, *keys)
+    rows = rows.withColumn("bucket", F.expr(f"pmod(hash(customer), {buckets})"))
+    return rows.hint("rebalance", *(["slice"] if by_slice else []), "bucket").drop("bucket")
 
 
 def overwrite_slices(rows: DataFrame, name: str) -> None:
@@ -96,6 +78,14 @@ def overwrite_slices(rows: DataFrame, name: str) -> None:
     rows.write.insertInto(_quote(name), overwrite=True)
 
 
+def replace_slice(rows: DataFrame, name: str, hour: str) -> None:
+    """Replace one slice, which is left empty when there are no rows."""
+    spark = rows.sparkSession
+    rows = _clustered(rows.select(*WAREHOUSE_COLUMNS), bucket_count(spark, name), False)
+    columns = ", ".join(WAREHOUSE_COLUMNS)
+    spark.sql(f"INSERT OVERWRITE {_quote(name)} PARTITION (slice = '{hour}') SELECT {columns} FROM {{rows}}", rows=rows)
+
+
 def replace_contents(spark: SparkSession, rows: DataFrame, name: str) -> None:
     """Replace all rows in one step, keeping the table's clustering and sort.
 

@@ -25,7 +25,7 @@ from cartlytics.sources import cart_table
 from cartlytics.sources.archive import PARTITIONS, RECORDS_PER_FILE, TIMESTAMP_FORMAT
 
 CLOSE_DELAY = "300 seconds"
-DELIVERY_INTERVAL = "300 seconds"
+DELIVERY_INTERVAL = "90 seconds"
 # Default trigger of the windowed and scoring jobs; pass {"availableNow": True}
 # to process what is there and stop, as a replay or a backfill does.
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
@@ -54,7 +54,7 @@ def archive_event_stream(records: DataFrame, archive_root: str, quarantine_root:
     arrival hour; payloads that are not one JSON object go unchanged to the
     quarantine. Both outputs are file sinks with their own checkpoints, so a
     restart neither loses nor repeats a record. In production the trigger
-    is every 300 s, which bounds how long a received record waits.
+    is every 90 s, which leaves time for the write within 300 s of receipt.
     """
     trigger = trigger or {"processingTime": DELIVERY_INTERVAL}
     parsed = parse_stream_payloads(records)

@@ -144,11 +144,28 @@ def test_merge_stream_tail_twice_adds_nothing(spark):
     assert spark.read.parquet(f"{base}/quarantine").where("record_id = 12").count() >= 1
 
 
-def test_bucket_count_follows_slice_size():
-    assert cart_table.buckets_for(0) == 1
-    assert cart_table.buckets_for(900_000) == 1
-    assert cart_table.buckets_for(3_000_000) == 4
-    assert cart_table.buckets_for(10 ** 12) == cart_table.MAX_BUCKETS
+def test_bucket_count_does_not_depend_on_rows(spark):
+    for rows in (1, 5000):
+        name = f"buckets_{rows}"
+        cart_table.create_cart_table(spark, name, folder())
+        carts = spark.range(rows).selectExpr(
+            "cast(id % 9 as int) customer", "id cart", "1 duration", "'true' buy", "1 added", "0 removed",
+            "0 thinking", "id cartstart", "timestamp_seconds(id) cartstarttime")
+        cart_table.append_rows(carts, name)
+        assert cart_table.bucket_count(spark, name) == cart_table.DEFAULT_BUCKETS > 1
+        assert spark.table(name).count() == rows
+
+
+def test_rerun_of_an_hour_without_rows_leaves_none(spark):
+    name = "emptied_hour"
+    cart_table.create_cart_table(spark, name, folder(), sliced=True)
+    row = spark.range(1).selectExpr(
+        "1 customer", "id cart", "1 duration", "'true' buy", "1 added", "0 removed", "0 thinking",
+        "id cartstart", "timestamp_seconds(id) cartstarttime")
+    for hour in ("2024/01/01/22", "2024/01/01/23"):
+        cart_table.replace_slice(row, name, hour)
+    cart_table.replace_slice(row.where("false"), name, "2024/01/01/22")
+    assert [r["slice"] for r in spark.table(name).collect()] == ["2024/01/01/23"]
 
 
 def test_staging_load_twice_loads_each_slice_once(spark):
@@ -167,3 +184,19 @@ def test_staging_load_twice_loads_each_slice_once(spark):
     table = cart_table.read_cart_table(spark, "staging_t")
     assert table.count() == 3
     assert sorted(r["slice"] for r in table.collect()) == ["2024/01/01/22", "2024/01/01/22", "2024/01/01/23"]
+    # Another file of a loaded hour is added; the rejected line is quarantined once.
+    more = lines.limit(1).selectExpr("'staging/2024/01/01/22/part-r-00001' path", "line_no", "line")
+    assert loads.load_staging_summaries(spark, lines.unionByName(more), "staging_t", f"{base}/quarantine").count() == 1
+    assert cart_table.read_cart_table(spark, "staging_t").count() == 4
+    assert spark.read.parquet(f"{base}/quarantine").count() == 1
+
+
+def test_feature_text_survives_the_csv_files(spark):
+    # Made-up values with characters that CSV treats specially.
+    values = [" 12", "12 ", 'a"b', "1,2", "1\n2", '"', "-"]
+    rows = spark.createDataFrame([(v,) for v in values], "productlist string").selectExpr(
+        "1 customer", "1L cart", "1L duration", "true buy", "1L added", "1L removed", "1L thinking",
+        "'' productsadded", "'' productsremoved", "productlist", "1L timestamp")
+    out = folder()
+    write_features_csv(rows, out)
+    assert sorted(r["productlist"] for r in read_features_csv(spark, out).collect()) == sorted(values)

@@ -10,6 +10,7 @@ import os
 import pytest
 
 from cartlytics.functions.wire import EVENTS_TO_JSON_SQL, event_json
+from cartlytics.operators.payloads import parse_stream_payloads
 from cartlytics.tables import cart_events
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -76,3 +77,13 @@ def test_wire_encoding_matches_statement(spark, folder):
         pytest.skip("no dirty copy of the tables")
     out = cart_events(spark, folder).select("seq", "arrival_ts", event_json().alias("value"))
     assert_same(out, duck(folder), EVENTS_TO_JSON_SQL)
+
+
+def test_payload_must_be_one_json_object(spark):
+    # Made-up payloads, most of them deliberately broken.
+    good = '{"type":"login","timestamp":1,"customer":1,"cart":1,"product":0,"productlist":""}'
+    payloads = [good, f" {good} ", f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}]", '{"cart":1,"cart":2}', "[1]"]
+    records = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "record_id long, payload string") \
+        .selectExpr("record_id", "timestamp_seconds(0) received_at", "payload")
+    parsed = parse_stream_payloads(records)
+    assert [r["record_id"] for r in parsed.where("valid").orderBy("record_id").collect()] == [0, 1]

@@ -36,44 +36,39 @@ from cartlytics.llm.texts import WordHasher, built_once, text_slices, utf8, word
 LEVEL = 3
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _NO_ID = np.iinfo(np.int64).min
-#: Words and parts of words whose ids a Python worker keeps.
+#: Words whose ids a Python worker keeps.
 CACHED_WORDS = 1_200_000
+#: Stands between words that are encoded together; its id separates their ids again.
+_GAP = "~"
+_WORDS_TOGETHER = 500
 
 
 class WordEncoder:
     """Ids of texts from a tokenizer that never joins words across white space.
 
-    Distinct words are encoded once and their ids joined. Of words of plain
-    characters the tokenizer sees the lower-cased parts that its pattern finds,
-    as normalisation would not change them otherwise; all other words go
-    through it whole. Tokenizers of another make encode every text whole.
+    Distinct words are encoded once, many in one text with a mark between them,
+    and their ids joined. Words that hold the mark are encoded alone. Tokenizers
+    of another make encode every text whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
-        import regex
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         config = json.loads(tokenizer_json)
         self.whole = Tokenizer.from_str(tokenizer_json)
         self.kind = "<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4"
         steps = [s["type"] for s in (config["normalizer"] or {}).get("normalizers", [])]
         splits = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.gap = self.whole.encode(_GAP, add_special_tokens=False).ids
         self.by_word = (steps == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in splits] == ["Split", "ByteLevel"]
-                        and splits[0]["invert"] and splits[0]["behavior"] == "Removed")
-        if self.by_word:
-            self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
-            self.parts = Tokenizer.from_str(tokenizer_json)
-            self.parts.normalizer = None
-            self.parts.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-            # Characters that normalisation leaves as they are but for case; no "<", which may open a special token.
-            self.plain = regex.compile("[!-;=-~\u00a1-\u012f\u0131-\u024f\u2010-\u2027\u20ac]+")
-            self.hashes = WordHasher()
-        #: Ids by a word's 64-bit hash, and by a part's text.
+                        and splits[0]["invert"] and splits[0]["behavior"] == "Removed" and len(self.gap) == 1)
+        self.hashes = WordHasher()
+        #: Ids by a word's 64-bit hash.
         self.words: dict[int, bytes] = {}
-        self.known_parts: dict[str, bytes] = {}
 
-    def _pack(self, encodings: list) -> list[bytes]:
-        return [array("H" if self.kind == "<u2" else "I", e.ids).tobytes() for e in encodings]
+    def _pack(self, texts: list[str]) -> list[bytes]:
+        kind = "H" if self.kind == "<u2" else "I"
+        return [array(kind, e.ids).tobytes() for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column, and each text's bounds in them."""
@@ -83,7 +78,7 @@ class WordEncoder:
             distinct, example, place = np.unique(self.hashes(data, first, last), return_index=True, return_inverse=True)
             packed = self._of_words(distinct.tolist(), data, first[example], last[example])
         else:
-            packed = self._pack(self.whole.encode_batch([t or "" for t in column.to_pylist()], add_special_tokens=False))
+            packed = self._pack([t or "" for t in column.to_pylist()])
             place, texts = np.arange(len(packed)), np.arange(len(packed) + 1)
         ids = np.frombuffer(b"".join(packed), self.kind)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
@@ -92,19 +87,31 @@ class WordEncoder:
         return ids[np.repeat(starts[place] - ends[:-1], sizes[place]) + np.arange(ends[-1])], ends[texts]
 
     def _of_words(self, hashes: list[int], data: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[bytes]:
-        if len(self.words) + len(self.known_parts) > CACHED_WORDS:
+        if len(self.words) > CACHED_WORDS:
             self.words.clear()
-            self.known_parts.clear()
-        new = {h: data[first[i]:last[i]].tobytes().decode("utf-8", "replace")
-               for i, h in enumerate(hashes) if h not in self.words}
-        parts = {h: self.pattern.findall(w.lower()) for h, w in new.items() if self.plain.fullmatch(w)}
-        wanted = list({p for found in parts.values() for p in found} - self.known_parts.keys())
-        self.known_parts.update(zip(wanted, self._pack(self.parts.encode_batch_fast(wanted, add_special_tokens=False))))
-        for h, found in parts.items():
-            self.words[h] = b"".join(map(self.known_parts.__getitem__, found))
-        other = [h for h in new if h not in parts]
-        self.words.update(zip(other, self._pack(self.whole.encode_batch([new[h] for h in other], add_special_tokens=False))))
-        return list(map(self.words.__getitem__, hashes))
+        packed = list(map(self.words.get, hashes))
+        new = [i for i, ids in enumerate(packed) if ids is None]
+        raw = data.tobytes()
+        found = self._of_new([raw[a:b] for a, b in zip(first[new].tolist(), last[new].tolist())])
+        self.words.update(zip(map(hashes.__getitem__, new), found))
+        for i, ids in zip(new, found):
+            packed[i] = ids
+        return packed
+
+    def _of_new(self, words: list[bytes]) -> list[bytes]:
+        gap, found = _GAP.encode(), []
+        marked = [i for i, word in enumerate(words) if gap in word]
+        alone = self._pack([words[i].decode() for i in marked])
+        for i in marked:
+            words[i] = b""
+        texts = [(b" " + gap + b" ").join(words[i:i + _WORDS_TOGETHER]).decode() for i in range(0, len(words), _WORDS_TOGETHER)]
+        for packed in self._pack(texts):
+            ids = np.frombuffer(packed, self.kind)
+            gaps = np.flatnonzero(ids == self.gap[0]) * ids.itemsize
+            found += map(packed.__getitem__, map(slice, [0, *(gaps + ids.itemsize).tolist()], [*gaps.tolist(), len(packed)]))
+        for i, ids in zip(marked, alone):
+            found[i] = ids
+        return found
 
 
 def write_frames(out, documents: Iterable[tuple[int | None, bytes]], kind: str) -> tuple[int, int]:
@@ -213,7 +220,8 @@ def read_token_digests(files: DataFrame) -> DataFrame:
                             found = []
                     yield _digests(found)
 
-    return (files.select("path", "start", "number").repartition("number").select("path", "start")
+    # As many tasks as wrote the files: left to itself, Spark would put this short list into one.
+    return (files.select("path", "start", "number").repartition(max(1, files.count()), "number").select("path", "start")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

@@ -37,6 +37,8 @@ DISCOUNT = 0.75
 SLOT_BITS = 22
 #: Added to a word's length.
 STEADY = 2
+#: Of each class about so many labelled rows are learned from at most, picked by a hash of their ids.
+LABELLED_ROWS = 100_000
 #: The logistic curve is fitted on at most so many labelled rows of each class.
 CURVE_ROWS = 20_000
 REJECT_AT = 0.7
@@ -243,6 +245,14 @@ class ToxicityModel:
         return docs.mapInArrow(run, docs.schema)
 
 
+def _bounded(labels: DataFrame) -> DataFrame:
+    """Distinct labels, of each class about ``LABELLED_ROWS`` at most."""
+    labels = labels.where("doc_id is not null").distinct()
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, LABELLED_ROWS / sizes.get(1, 1)).otherwise(LABELLED_ROWS / sizes.get(0, 1))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the rows of ``labels`` (doc_id, toxic of 0 or 1); other labels are left out.
 
@@ -250,11 +260,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     other four.
     """
     spark = docs.sparkSession
-    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    once = (texts.select("doc_id", F.xxhash64("text").alias("copy")).join(labels, "doc_id")
-            .groupBy("copy", "toxic").agg(F.min("doc_id").alias("doc_id")))
-    labelled = texts.join(once, "doc_id").select("text", "toxic", (F.pmod("copy", F.lit(5)) == 0).alias("curve")).persist()
+    labels = _bounded(labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Both joins leave the texts where they are: the labels' number is bounded.
+    once = (texts.select("doc_id", F.xxhash64("text").alias("copy")).join(F.broadcast(labels), "doc_id")
+            .groupBy("copy", "toxic").agg(F.min("doc_id").alias("doc_id")).checkpoint())
+    labelled = texts.join(F.broadcast(once), "doc_id").select("text", "toxic", (F.pmod("copy", F.lit(5)) == 0).alias("curve"))
     counts = sequence_counts(labelled.select("text", (F.col("toxic") + 2 * F.col("curve").cast("int")).alias("part")),
                              "part").checkpoint()
     counts = counts.select((F.col("part") % 2).alias("toxic"), (F.col("part") >= 2).alias("curve"), "sequence", "n")
@@ -269,7 +280,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     held = labelled.where("curve").select("text", "toxic").mapInArrow(run, "toxic int, raw double")
     rows = (held.where("toxic = 1").limit(CURVE_ROWS).unionByName(held.where("toxic = 0").limit(CURVE_ROWS))).toArrow()
-    labelled.unpersist()
     return ToxicityModel(_table(log_ratios(counts, backoff), SLOT_BITS), *_curve(rows["raw"].to_numpy(), rows["toxic"].to_numpy()))
 
 

@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from cartlytics.llm.storage import written
 from cartlytics.llm.texts import text_slices
 
 ORDER = 5
@@ -267,9 +268,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             .groupBy("copy", "toxic").agg(F.min("doc_id").alias("doc_id")).checkpoint())
     labelled = texts.join(F.broadcast(once), "doc_id").select("text", "toxic", (F.pmod("copy", F.lit(5)) == 0).alias("curve"))
     counts = sequence_counts(labelled.select("text", (F.col("toxic") + 2 * F.col("curve").cast("int")).alias("part")),
-                             "part").checkpoint()
+                             "part")
+    counts = written(counts, "toxicity-counts")
     counts = counts.select((F.col("part") % 2).alias("toxic"), (F.col("part") >= 2).alias("curve"), "sequence", "n")
-    backoff = shared_backoff(sequence_counts(texts).select("sequence").checkpoint()).checkpoint()
+    backoff = written(shared_backoff(written(sequence_counts(texts).select("sequence"), "toxicity-sequences")), "toxicity-backoff")
     # The curve is fitted on rows that its own table has not seen; the final table counts all of them.
     shared = spark.sparkContext.broadcast(_table(log_ratios(counts.where("not curve"), backoff), SLOT_BITS))
 

@@ -134,6 +134,17 @@ def test_token_files_round_trip(spark, docs):
         start += len(expected)
 
 
+def test_words_encoded_together_have_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = token_files.WordEncoder(file.read())
+    # Made-up words: the mark between words, marks alone, combining and invisible characters, and over 500 others.
+    odd = ["~ a~b ~~", None, "e\u0301 \u0301e \u00a0 \x85x", "\u0130I \u03a3\u03a3 don't", " ".join(f"w{i}~" if i % 7 == 0 else f"v{i}" for i in range(1200))]
+    for _ in range(2):
+        ids, bounds = encode(pa.array(odd))
+        for text, a, b in zip(odd, bounds, bounds[1:]):
+            assert ids[a:b].tolist() == encode.whole.encode(text or "", add_special_tokens=False).ids
+
+
 def test_frames_are_read_one_by_one():
     class File(io.BytesIO):
         def size(self):

@@ -1,10 +1,15 @@
 """Licence texts and notices found by digests of their canonical form.
 
 Two texts are the same licence when they agree after lower-casing, removing
-copyright lines, replacing equivalent spellings, and reducing everything but
+copyright notices, replacing equivalent spellings, and reducing everything but
 letters and digits to single spaces. Whole documents, and each line of a
 document as a notice, are joined by hash to the digests of known licences.
 
+A copyright notice may share its paragraph with the licence, or be wrapped over
+several lines. So a text has two digests, one without the lines that begin a
+notice and one without the paragraphs that do, and either may match. The second
+does not depend on where lines are wrapped.
+
 Null and empty texts match nothing. Repeated rows with one id are reported
 once each with the notices of all of them. Other columns are ignored.
 """
@@ -14,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 #: Spellings that count as the same word.
-SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("sub-license", "sublicense"),
-             ("non-commercial", "noncommercial"), ("merchantability", "merchantability"), ("copyright owner", "copyright holder"),
-             ("per cent", "percent"), ("favour", "favor"), ("organisation", "organization"), ("https", "http"))
+SPELLINGS = (("licence", "license"), ("favour", "favor"), ("organisation", "organization"), ("https", "http"))
+#: The same for several words, between which a line may end.
+PHRASES = (("sub license", "sublicense"), ("non commercial", "noncommercial"), ("copyright owner", "copyright holder"),
+           ("per cent", "percent"))
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -49,12 +55,18 @@ KNOWN_LICENCES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 )
-_COPYRIGHT_LINE = r"(?m)^\W*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: How a notice begins in canonical words: with a sign, a year or a name, not as "copyright holders" does in a sentence.
+_NOTICE = (r" ?(?:copyright (?!(?:notices?|holders?|owners?|laws?|licen[sc]es?|permission|statements?|disclaimer|interests?"
+           r"|patent|trademark|treaty|and|or|on|in|is|to|for|as|by|of|that|this|which|the software|the library)\b)"
+           r"|c (?:copyright|\d{4})|(?<=\A ?|\A ?[^\n]{1,60}\n ?\n? ?)c \p{L}|all rights reserved)")
+_NOTICE_LINES = rf"(?m)^{_NOTICE}[^\n]*+"
+#: From a notice at the start of a paragraph, or below a title, to the paragraph's end.
+_NOTICE_PARAGRAPHS = rf"(?m)^(?={_NOTICE})(?<=\A|\n ?\n|\A ?[^\n]{{1,60}}\n)(?:[^\n]*[^\n ][^\n]*+\n?)++"
 
 
 def canonical(text: str | Column) -> Column:
     """The canonical form, line breaks kept: one line of the text, one line here."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    text = F.replace(F.lower(text), F.lit("©"), F.lit(" copyright "))
     for spelling, usual in SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(usual))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -63,12 +75,20 @@ def canonical(text: str | Column) -> Column:
 def _digest(words: Column) -> Column:
     """Digest of canonical words, spaces and line breaks reduced; null without words."""
     words = F.trim(F.regexp_replace(words, r"\s+", " "))
+    for phrase, usual in PHRASES:
+        words = F.replace(words, F.lit(phrase), F.lit(usual))
     return F.when(words != "", F.sha2(words, 256))
 
 
+def _text_digests(words: Column) -> list[Column]:
+    """Digests of canonical words without the lines, and without the paragraphs, of copyright notices."""
+    return [_digest(F.regexp_replace(words, notices, "")) for notices in (_NOTICE_LINES, _NOTICE_PARAGRAPHS)]
+
+
 def licence_digests(licences: DataFrame) -> DataFrame:
     """Columns digest, licence from columns licence, text."""
-    return (licences.select(_digest(canonical("text")).alias("digest"), "licence").where("digest is not null")
+    return (licences.select(F.explode(F.array(*_text_digests(canonical("text")))).alias("digest"), "licence")
+            .where("digest is not null")
             .groupBy("digest").agg(F.min("licence").alias("licence")))
 
 
@@ -84,8 +104,11 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """
     known = licence_digests(licences)
     plain = docs.select("doc_id", canonical(F.col("text").cast("string")).alias("words"))
-    whole = (plain.select("doc_id", _digest(F.col("words")).alias("text_digest"))
-             .join(known.withColumnRenamed("digest", "text_digest"), "text_digest", "left"))
+    by_lines, by_paragraphs = _text_digests(F.col("words"))
+    whole = (plain.select("doc_id", by_lines.alias("text_digest"), by_paragraphs.alias("other_digest"))
+             .join(known.toDF("text_digest", "licence"), "text_digest", "left")
+             .join(known.toDF("other_digest", "other_licence"), "other_digest", "left")
+             .withColumn("licence", F.coalesce("licence", "other_licence")))
     notices = (plain.select("doc_id", F.explode(F.split("words", "\n")).alias("line"))
                .select("doc_id", _digest(F.col("line")).alias("digest")).join(known, "digest")
                .groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("licence")).alias("notices")))

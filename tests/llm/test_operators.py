@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import textwrap
 import zlib
 from collections import Counter
 
@@ -182,6 +183,22 @@ def test_licences(spark):
     assert found[3]["text_digest"] is None and found[3]["notices"] == []
 
 
+def test_licences_at_any_line_width(spark):
+    # Made-up copyright holders above the real licence texts.
+    heads = ["", "Copyright (c) 2020 Some One\n\n", "Copyright Some One and a good many others, all of whom are named in the file AUTHORS\n\n",
+             "(c) 2019-2021 Some One\nAll rights reserved.\n\n", "Copyright © Some One\n", "(c) Some One\n\n"]
+    rows = []
+    for name, text in (("MIT", licences._MIT), ("ISC", licences._ISC)):
+        for width in (30, *range(60, 100), 10 ** 6):
+            for head in heads:
+                flowed = ["\n".join(textwrap.wrap(p, width)) for p in text.split("\n\n")]
+                top = head if head.endswith("One\n") else "\n".join(textwrap.fill(line, width) for line in head.split("\n"))
+                rows.append((len(rows), top + "\n\n".join(flowed), name))
+    table = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    found = by_id(licences.scan_licences(table, licences.known_licences(spark)))
+    assert [(i, found[i]["licence"]) for i, _, _ in rows] == [(i, name) for i, _, name in rows]
+
+
 def test_benchmark_items(spark, docs):
     item = "the quick brown fox jumps over the lazy dog near the old river bank today"
     close, far = item.replace("lazy", "lacy").replace("river", "rivr"), item.replace("quick brown fox", "slow red hen")

@@ -16,6 +16,9 @@ once each with the notices of all of them. Other columns are ignored.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 #: Spellings that count as the same word.
@@ -45,7 +48,13 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-#: Identifier and text: whole licences, and notices of one line.
+#: Lines that may stand above the texts in the folder licence_texts, whose files are named by identifier.
+TITLES = {"BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+          "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+          "MPL-2.0": ("Mozilla Public License, version 2.0",), "Unlicense": ("The Unlicense",)}
+_LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+#: Identifier and text: short licences, and notices of one line.
 KNOWN_LICENCES = (
     ("MIT", _MIT), ("MIT", "The MIT License (MIT)\n" + _MIT), ("MIT", "MIT License\n" + _MIT),
     ("ISC", _ISC), ("ISC", "ISC License\n" + _ISC),
@@ -92,8 +101,27 @@ def licence_digests(licences: DataFrame) -> DataFrame:
             .groupBy("digest").agg(F.min("licence").alias("licence")))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Identifier and text of the licences in the folder licence_texts, in their usual forms.
+
+    These are with and without a title, the advice after the last term, and
+    the numbers of listed conditions.
+    """
+    found = []
+    for file in sorted(resources.files("cartlytics.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        forms = [text]
+        if _LAST_TERM in text:
+            terms = text[:text.index(_LAST_TERM)]
+            forms += [terms, terms + _LAST_TERM]
+        if name.startswith("BSD"):
+            forms.append(re.sub(r"(?m)^\d\. ", "* ", text))
+        found += [(name, f"{title}\n\n{form}") for form in forms for title in ("", *TITLES.get(name, ()))]
+    return found
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(KNOWN_LICENCES), "licence string, text string")
+    return spark.createDataFrame([*KNOWN_LICENCES, *full_texts()], "licence string, text string")
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import textwrap
 import zlib
 from collections import Counter
@@ -199,6 +200,19 @@ def test_licences_at_any_line_width(spark):
     assert [(i, found[i]["licence"]) for i, _, _ in rows] == [(i, name) for i, _, name in rows]
 
 
+def test_full_licence_texts(spark):
+    rows = []
+    for name, text in licences.full_texts():
+        # As stored, and with every paragraph on one line below a made-up copyright notice.
+        flowed = "\n\n".join(" ".join(p.split()) for p in re.split(r"\n\s*\n", text))
+        rows += [(len(rows), text, name), (len(rows) + 1, "Copyright (c) 2020 Some One\n\n" + flowed, name)]
+    assert {name for _, _, name in rows} >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1",
+                                             "LGPL-3.0", "MPL-2.0", "Unlicense"}
+    table = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    found = by_id(licences.scan_licences(table, licences.known_licences(spark)))
+    assert [(i, found[i]["licence"]) for i, _, _ in rows] == [(i, name) for i, _, name in rows]
+
+
 def test_benchmark_items(spark, docs):
     item = "the quick brown fox jumps over the lazy dog near the old river bank today"
     close, far = item.replace("lazy", "lacy").replace("river", "rivr"), item.replace("quick brown fox", "slow red hen")

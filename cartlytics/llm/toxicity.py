@@ -11,9 +11,10 @@ document's score is that of its most toxic word: a few abusive words do not
 fade in a long text. A logistic curve, fitted on labelled rows scored by counts
 of other rows, turns it into a number from 0 to 1.
 
-Counts stay distributed. What scoring broadcasts is a table of at most
-``2 ** SLOT_BITS`` numbers, into which letter sequences are hashed; of two in
-one slot the more frequent one stays.
+Counts stay distributed. What scoring broadcasts are hash tables that hold
+every letter sequence with its ratio, about ``TABLE_ROWS`` in each. With more
+than one table the texts pass by them one after the other and carry the sums of
+their words along, so that a task holds one table at a time.
 
 Null texts count as empty; texts without letters score as a neutral word.
 Repeated texts of one label are counted once. With no labelled rows of one of
@@ -23,19 +24,22 @@ the classes every document scores the same. Other columns of ``docs`` and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from cartlytics.llm.storage import written
 from cartlytics.llm.texts import text_slices
 
 ORDER = 5
 DISCOUNT = 0.75
-SLOT_BITS = 22
+#: About so many ratios go into one broadcast table.
+TABLE_ROWS = 1 << 22
 #: Added to a word's length.
 STEADY = 2
 #: Of each class about so many labelled rows are learned from at most, picked by a hash of their ids.
@@ -150,7 +154,7 @@ def shared_backoff(counts: DataFrame) -> DataFrame:
 
 
 def log_ratios(classes: DataFrame, backoff: DataFrame) -> DataFrame:
-    """Columns sequence, is_context, n, ratio: log of toxic over ordinary probability.
+    """Columns sequence, is_context, ratio: log of toxic over ordinary probability.
 
     ``classes`` has toxic (0 or 1), sequence, n; ``backoff`` is the shared
     model. A context's ratio holds for symbols that neither class has seen
@@ -168,82 +172,141 @@ def log_ratios(classes: DataFrame, backoff: DataFrame) -> DataFrame:
             for k in (0, 1)]
     p = [F.when(F.col(f"n{k}") > 0, (F.col(f"n{k}") - DISCOUNT) / F.col(f"total{k}")).otherwise(0.0)
          + left[k] * F.col("shared") for k in (0, 1)]
-    rows = [F.struct("sequence", F.lit(False).alias("is_context"), (F.col("n0") + F.col("n1")).alias("n"),
+    rows = [F.struct("sequence", F.lit(False).alias("is_context"),
                      F.log(p[1] / p[0]).alias("ratio")),
             F.when(F.col("sequence") == F.col("first"),
                    F.struct(_context().alias("sequence"), F.lit(True).alias("is_context"),
-                            (F.col("total0") + F.col("total1")).alias("n"), F.log(left[1] / left[0]).alias("ratio")))]
+                            F.log(left[1] / left[0]).alias("ratio")))]
     return seen.select(F.explode(F.filter(F.array(*rows), lambda row: row.isNotNull())).alias("row")).select("row.*")
 
 
-def _slots(sequences: np.ndarray, bits: int) -> np.ndarray:
-    return (sequences.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
-
-
-def _table(ratios: DataFrame, bits: int) -> np.ndarray:
-    """ratios[is_context, slot]; NaN where no sequence falls."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = _slots(batch.column("sequence").to_numpy(), bits)
-            yield pa.record_batch([pa.array(slots), *batch.columns[1:]], names=["slot", *batch.schema.names[1:]])
-
-    rows = (ratios.mapInArrow(run, "slot long, is_context boolean, n long, ratio double")
-            .groupBy("is_context", "slot").agg(F.max_by("ratio", "n").cast("float").alias("ratio"))
-            .toArrow())
-    table = np.full((2, 1 << bits), np.nan, np.float32)
-    table[rows["is_context"].to_numpy().astype(int), rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
-    return table
-
-
-def strongest_words(table: np.ndarray, texts: list[str | None]) -> np.ndarray:
-    """For each text the largest length-normalised log ratio of its words, 0 without words."""
-    bits = table.shape[1].bit_length() - 1
+class RatioTable:
+    """Ratios by sequence or context, in an open-addressing hash table at most half full."""
+
+    def __init__(self, sequences: np.ndarray, is_context: np.ndarray, ratios: np.ndarray) -> None:
+        self.bits = max(4, int(2 * len(sequences)).bit_length())
+        # No sequence is zero, so a key of zero marks a free slot.
+        self.keys = np.zeros(1 << self.bits, np.int64)
+        self.ratios = np.full(1 << self.bits, np.nan, np.float32)
+        keys = sequences << 1 | is_context
+        slots = self._slots(keys)
+        while len(keys):
+            free = self.keys[slots] == 0
+            self.keys[slots[free]] = keys[free]
+            placed = self.keys[slots] == keys
+            self.ratios[slots[placed]] = ratios[placed]
+            keys, ratios, slots = keys[~placed], ratios[~placed], slots[~placed] + 1 & (1 << self.bits) - 1
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, sequences: np.ndarray, is_context: bool) -> np.ndarray:
+        """The ratio of each sequence, NaN where the table does not hold it."""
+        keys = sequences << 1 | int(is_context)
+        slots = self._slots(keys)
+        there = self.keys[slots]
+        found = self.ratios[slots]
+        other = np.flatnonzero(there != keys)
+        found[other] = np.nan
+        other = other[there[other] != 0]
+        while len(other):
+            slots[other] = slots[other] + 1 & (1 << self.bits) - 1
+            there = self.keys[slots[other]]
+            hit = there == keys[other]
+            found[other[hit]] = self.ratios[slots[other[hit]]]
+            other = other[~hit & (there != 0)]
+        return found
+
+
+def _tables(ratios: DataFrame) -> list[Broadcast]:
+    """Broadcast tables that hold all ratios; a context is in one table with the sequences that it begins."""
+    ratios = written(ratios, "toxicity-ratios")
+    n = max(1, -(-ratios.count() // TABLE_ROWS))
+    context = F.when(F.col("is_context"), F.col("sequence")).otherwise(_context())
+    tables = []
+    for i in range(n):
+        rows = ratios.where(F.pmod(F.xxhash64(context), F.lit(n)) == i).toArrow()
+        tables.append(ratios.sparkSession.sparkContext.broadcast(RatioTable(
+            rows["sequence"].to_numpy(), rows["is_context"].to_numpy().astype(np.int64),
+            rows["ratio"].to_numpy().astype(np.float32))))
+    return tables
+
+
+def _word_sums(table: RatioTable, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the sum of the log ratios that the table holds, its length, and the text it is in."""
     symbols, text_ends = _symbols(texts)
     at, packed = _sequences(symbols)
-    ratio = table[0, _slots(packed, bits)]
+    ratio = table.find(packed, False)
     unseen = np.flatnonzero(np.isnan(ratio))
-    ratio[unseen] = np.nan_to_num(table[1, _slots(packed[unseen] >> _SYMBOL_BITS, bits)])
+    ratio[unseen] = np.nan_to_num(table.find(packed[unseen] >> _SYMBOL_BITS, True))
     sums = np.append(0.0, np.cumsum(ratio, dtype=np.float64))
     ends = np.flatnonzero(symbols[at] == _EDGE)
     letters = np.diff(ends, prepend=-1)
-    word = (sums[ends + 1] - sums[ends + 1 - letters]) / (letters + STEADY)
-    best = np.full(len(texts), -np.inf)
-    np.maximum.at(best, np.searchsorted(text_ends, at[ends]), word)
-    return np.where(np.isfinite(best), best, 0.0)
+    return sums[ends + 1] - sums[ends + 1 - letters], letters, np.searchsorted(text_ends, at[ends])
+
+
+def _carried(sums: np.ndarray, text: np.ndarray, n: int) -> pa.Array:
+    """The sums of each text's words as one list."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32()), pa.array(sums))
+
+
+def _with_strongest(docs: DataFrame, tables: list[Broadcast],
+                    finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    """``finish`` applied to batches of ``docs`` and, for each text, the largest length-normalised
+    log ratio of its words, 0 without words."""
+    names = docs.columns
+    # Longer than any other column's name.
+    carry = "_".join(["sums", *names])
+    *early, last = tables
+
+    def summed(table: Broadcast, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sums, letters, text = _word_sums(table.value, batch.column("text").to_pylist())
+        if carry in batch.schema.names:
+            sums = sums + batch.column(carry).flatten().to_numpy()
+        return sums, letters, text
+
+    def passing(table: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                sums, _, text = summed(table, batch)
+                yield pa.record_batch([*(batch.column(name) for name in names), _carried(sums, text, batch.num_rows)],
+                                      names=[*names, carry])
+        return run
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sums, letters, text = summed(last, batch)
+            best = np.full(batch.num_rows, -np.inf)
+            np.maximum.at(best, text, sums / (letters + STEADY))
+            yield finish(batch.select(names), np.where(np.isfinite(best), best, 0.0))
+
+    with_sums = StructType([*docs.schema.fields, StructField(carry, ArrayType(DoubleType()))])
+    for table in early:
+        docs = written(docs.mapInArrow(passing(table), with_sums), "toxicity-sums")
+    return docs.mapInArrow(run, schema)
 
 
 class ToxicityModel:
-    """The broadcast table and the curve that turns a word's log ratio into a score."""
+    """The broadcast tables and the curve that turns a word's log ratio into a score."""
 
-    def __init__(self, table: np.ndarray, slope: float, middle: float) -> None:
-        self.table, self.slope, self.middle = table, slope, middle
+    def __init__(self, tables: list[Broadcast], slope: float, middle: float) -> None:
+        self.tables, self.slope, self.middle = tables, slope, middle
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Columns doc_id and score (0 to 1), one row per document."""
-        shared = docs.sparkSession.sparkContext.broadcast(self.table)
         slope, middle = self.slope, self.middle
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                raw = strongest_words(shared.value, batch.column("text").to_pylist())
-                score = 1 / (1 + np.exp(np.clip(slope * (middle - raw), -500, 500)))
-                yield pa.record_batch([batch.column("doc_id"), pa.array(score)], names=["doc_id", "score"])
-
-        return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-            run, "doc_id long, score double")
+        def finish(batch: pa.RecordBatch, raw: np.ndarray) -> pa.RecordBatch:
+            score = 1 / (1 + np.exp(np.clip(slope * (middle - raw), -500, 500)))
+            return pa.record_batch([batch.column("doc_id"), pa.array(score)], names=["doc_id", "score"])
 
+        return _with_strongest(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), self.tables,
+                               finish, "doc_id long, score double")
 
     def drop_toxic(self, docs: DataFrame, reject_at: float = REJECT_AT) -> DataFrame:
         """The documents that score less than ``reject_at``, all columns unchanged."""
-        shared = docs.sparkSession.sparkContext.broadcast(self.table)
         highest = self.middle + np.log(reject_at / (1 - reject_at)) / self.slope
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                yield batch.filter(pa.array(strongest_words(shared.value, batch.column("text").to_pylist()) < highest))
-
-        return docs.mapInArrow(run, docs.schema)
+        return _with_strongest(docs, self.tables, lambda batch, raw: batch.filter(pa.array(raw < highest)), docs.schema)
 
 
 def _bounded(labels: DataFrame) -> DataFrame:
@@ -260,7 +323,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     The curve is fitted on one labelled text in five, scored by a table of the
     other four.
     """
-    spark = docs.sparkSession
     labels = _bounded(labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Both joins leave the texts where they are: the labels' number is bounded.
@@ -273,16 +335,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = counts.select((F.col("part") % 2).alias("toxic"), (F.col("part") >= 2).alias("curve"), "sequence", "n")
     backoff = written(shared_backoff(written(sequence_counts(texts).select("sequence"), "toxicity-sequences")), "toxicity-backoff")
     # The curve is fitted on rows that its own table has not seen; the final table counts all of them.
-    shared = spark.sparkContext.broadcast(_table(log_ratios(counts.where("not curve"), backoff), SLOT_BITS))
+    tables = _tables(log_ratios(counts.where("not curve"), backoff))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            raw = strongest_words(shared.value, batch.column("text").to_pylist())
-            yield pa.record_batch([batch.column("toxic"), pa.array(raw)], names=["toxic", "raw"])
+    def finish(batch: pa.RecordBatch, raw: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([batch.column("toxic"), pa.array(raw)], names=["toxic", "raw"])
 
-    held = labelled.where("curve").select("text", "toxic").mapInArrow(run, "toxic int, raw double")
+    held = _with_strongest(labelled.where("curve").select("text", "toxic"), tables, finish, "toxic int, raw double")
     rows = (held.where("toxic = 1").limit(CURVE_ROWS).unionByName(held.where("toxic = 0").limit(CURVE_ROWS))).toArrow()
-    return ToxicityModel(_table(log_ratios(counts, backoff), SLOT_BITS), *_curve(rows["raw"].to_numpy(), rows["toxic"].to_numpy()))
+    return ToxicityModel(_tables(log_ratios(counts, backoff)), *_curve(rows["raw"].to_numpy(), rows["toxic"].to_numpy()))
 
 
 def _curve(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -109,6 +109,30 @@ def test_toxicity_learns_words_and_their_forms(spark, docs):
     assert len({r["score"] for r in empty.score(docs).collect()}) == 1
 
 
+def test_ratio_table_holds_every_sequence():
+    # More sequences than a table of fixed size would have room for.
+    rng = np.random.default_rng(6)
+    known = np.unique(rng.integers(1, 1 << 60, 3_000_000))
+    table = toxicity.RatioTable(known[::2], np.zeros(len(known[::2]), np.int64), np.arange(len(known[::2]), dtype=np.float32))
+    assert (table.find(known[::2], False) == np.arange(len(known[::2]))).all()
+    assert np.isnan(table.find(known[1::2], False)).all() and np.isnan(table.find(known[::2], True)).all()
+
+
+def test_toxicity_is_the_same_with_many_tables(spark, docs, monkeypatch):
+    # Made-up texts; "grubble" stands for an abusive word.
+    rows = [(i, f"some {i * 7919 % 1000:b} word{chr(97 + i % 26)} {'grubble' if i % 3 == 0 else 'garden'}", int(i % 3 == 0)) for i in range(90)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fit = lambda: toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    one = fit()
+    monkeypatch.setattr(toxicity, "TABLE_ROWS", 60)
+    many = fit()
+    assert len(one.tables) == 1 and len(many.tables) > 2
+    for texts in (docs, table):
+        first, second = by_id(one.score(texts)), by_id(many.score(texts))
+        assert {i: r["score"] for i, r in second.items()} == pytest.approx({i: r["score"] for i, r in first.items()})
+    assert sorted(by_id(many.drop_toxic(docs))) == sorted(by_id(one.drop_toxic(docs)))
+
+
 def test_piece_counts():
     pieces = {b" a", b" ab", b"bc", b"abc", b" x", b"bcd", b"cde"} | {bytes([b]) for b in range(256)}
     words = [b"abcde", b"a", b"xbcdabc", b"", b"abab" * 50]

@@ -24,7 +24,8 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cartlytics.llm.components import connected_components
 
@@ -61,18 +62,18 @@ def _byte_bits() -> np.ndarray:
     return np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Columns doc_id and fingerprint (the 64 bits as a long), one row per document."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *keys: Column) -> DataFrame:
+    """Columns doc_id, those given, and fingerprint (the 64 bits as a long), one row per document."""
+    rows = docs.select(F.col("doc_id").cast("long"), *keys, F.col("text").cast("string"))
+    kept = rows.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column("text")),
                                 np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                  names=["doc_id", "fingerprint"])
+            yield pa.record_batch([*batch.columns[:-1], pa.array(found.view(np.int64))], names=[*kept, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())]))
 
 
 def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -211,13 +212,18 @@ def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
+def _with_roots(distinct: DataFrame, radius: int) -> DataFrame:
+    """``distinct`` (one row per fingerprint) with root, the fingerprint that names its group."""
+    roots = connected_components(near_links(distinct.select("fingerprint"), radius))
+    return (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Columns doc_id, fingerprint (16 hex digits), component_id (smallest doc_id linked to it)."""
     rows = fingerprints(docs, shingle_words).checkpoint()
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("fingerprint"), radius))
-    member = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    member = _with_roots(distinct, radius)
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = member.join(smallest, "root").select("fingerprint", "component_id")
     return rows.join(component, "fingerprint").select(
@@ -225,9 +231,18 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The documents whose id is the smallest of their group, one row each, columns unchanged."""
-    kept = (simhash_groups(docs, shingle_words, radius)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """One document of each group, columns unchanged: that with the smallest id, null ids last.
+
+    Among different texts with that id a digest decides, so the choice does not
+    depend on the order of rows.
+    """
+    # Stands for the id and the text; longer than any other column's name.
+    key = "_".join(["row", *docs.columns])
+    digest = F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")), F.lit(" "),
+                             F.coalesce(F.col("text").cast("string"), F.lit(""))), 256)
+    rows = fingerprints(docs, shingle_words, digest.alias("key")).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")).alias("first")
+    kept = (_with_roots(rows.groupBy("fingerprint").agg(first), radius)
+            .groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias(key)))
+    # Rows that share both id and text are all found by the join.
+    return docs.withColumn(key, digest).join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)

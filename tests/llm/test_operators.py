@@ -80,6 +80,16 @@ def test_simhash_groups(docs):
     assert kept.columns == docs.columns and sorted(r[0] for r in kept.collect()) == sorted(set(root))
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    jobs.use_checkpoints(spark)
+    # Made-up texts under missing and repeated ids.
+    a, b, c, d = ("red green blue", "one two three", "north south east", "salt and pepper")
+    rows = [(None, a), (None, b), (None, b), (4, b), (7, c), (7, d), (7, d), (3, c), (None, None), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(((r["doc_id"], r["text"] or "") for r in simhash.drop_near_duplicates(table).collect()), key=str)
+    assert kept == sorted([(None, a), (4, b), (3, c), (7, d), (None, "")], key=str)
+
+
 def test_bit_sliced_links_match_all_pairs():
     rng = np.random.default_rng(2)
     base = rng.integers(-2 ** 62, 2 ** 62, 90)

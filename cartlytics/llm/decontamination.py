@@ -11,8 +11,9 @@ Items and documents are compared in lower case, with runs of anything but
 letters and digits as one space. Items go to the executors in blocks of a
 bounded size, and every document meets every block.
 
-Null and empty texts hold nothing, and null or empty items, or those shorter
-than ``SHORTEST_ITEM``, are found nowhere. Repeated items and rows are each
+Items shorter than ``SHORTEST_ITEM`` are found where their exact words stand.
+
+Null and empty texts hold nothing, and null or empty items are found nowhere. Repeated items and rows are each
 reported. Other columns are kept or ignored as each function says.
 """
 
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 
 #: Share of an item's characters that may be wrong, missing or added.
 ERROR_SHARE = 0.06
+#: Shorter items may have no errors and must begin and end with whole words.
 SHORTEST_ITEM = 24
 #: Characters of items that executors hold at once.
 BLOCK_CHARACTERS = 4_000_000
@@ -83,8 +85,9 @@ class ItemFinder:
         owners: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item_id, text in items:
             text = plain(text)
-            if len(text) >= SHORTEST_ITEM:
-                errors = int(len(text) * error_share)
+            if text:
+                errors = int(len(text) * error_share) if len(text) >= SHORTEST_ITEM else 0
+                text = text if len(text) >= SHORTEST_ITEM else f" {text} "
                 for place, piece in pieces(text, errors):
                     owners[piece].append((len(self.items), place))
                 self.items.append((item_id, text, errors, masks(text)))
@@ -97,7 +100,7 @@ class ItemFinder:
         """Items in the text, each with its smallest distance."""
         if not self.items:
             return []
-        text = plain(text)
+        text = f" {plain(text)} "
         # Where each item may start, by piece hit; hits close together are verified as one stretch.
         starts = defaultdict(set)
         for end, (size, where) in self.automaton.iter(text):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartlytics.llm import (decontamination, exact_dedup, licences, mixing, simhash, substring_dedup, token_counts,
                             token_files, toxicity, url_filters)
+from cartlytics.llm.storage import file_uri
 from cartlytics.session import new_run_folder, shared_folder
 
 #: Ends each document's token ids.
@@ -88,8 +89,7 @@ def document_token_files(spark: SparkSession, folder: str, tokenizer: str | None
 
 def token_digests(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     text = _tokenizer_file(tokenizer, "word_bpe_49k.json")
-    out = new_run_folder(spark, "token-files")
-    out = out if "://" in out or out.startswith("file:") else f"file://{out}"
+    out = file_uri(spark, new_run_folder(spark, "token-files"))
     return token_files.read_token_digests(token_files.write_token_files(docs, text, END_ID, out))
 
 

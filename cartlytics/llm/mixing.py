@@ -17,8 +17,12 @@ kept or ignored as each function says.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from cartlytics.llm.storage import written
+
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 #: Newton stops when every source is within this share of its target.
@@ -26,7 +30,8 @@ TOLERANCE = 1e-4
 MOST_ITERATIONS = 40
 #: Steps in which the bar for rounding can be set.
 _BARS = 1 << 14
-_LARGEST = 50.0
+#: Beyond this exponent every rate is at the cap, and below its negative next to none.
+_SURE = 20.0
 
 
 def word_count(text: str = "text") -> Column:
@@ -59,8 +64,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
         "source", "source_size", F.least(F.col("cap").cast("double"), F.col("chosen") * F.col("weight")).alias("target"))
 
 
-def _rate(multiplier: str = "multiplier", relative: str = "relative") -> Column:
-    return F.least(F.lit(float(MOST_COPIES)), F.exp(F.least(F.lit(_LARGEST), F.col(multiplier) * F.col(relative))))
+def _rate() -> Column:
+    """Copies that a document gets on average; all it can in a source whose target stands at the cap."""
+    exponent = F.col("multiplier") * F.col("relative")
+    return F.when(F.col("full") | (exponent >= math.log(MOST_COPIES)), F.lit(float(MOST_COPIES))).otherwise(F.exp(exponent))
 
 
 def balance(histogram: DataFrame, targets: DataFrame) -> DataFrame:
@@ -68,35 +75,39 @@ def balance(histogram: DataFrame, targets: DataFrame) -> DataFrame:
 
     Newton's method on the convex dual, whose slope for a source is its words
     at the current rates less its target. Steps are kept within bounds that
-    close in on the solution, so the iteration cannot run away.
+    close in on the solution, so the iteration cannot run away. At the first
+    bounds every document has the most copies, or next to none. Sources whose
+    target stands at the cap, or that have no words, need no step.
     """
-    stats = (histogram.groupBy("source").agg(F.sum("documents").alias("all_documents"))
+    stats = (histogram.groupBy("source").agg(F.sum("documents").alias("all_documents"),
+                                             F.min(F.when(F.col("size") > 0, F.col("size"))).alias("smallest"))
              .withColumnRenamed("source", "of"))
-    state = (targets.join(stats, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-             .withColumn("mean", F.greatest(F.col("source_size") / F.col("all_documents"), F.lit(1e-9)))
-             .withColumns({"multiplier": F.lit(0.0), "low": F.lit(-_LARGEST), "high": F.lit(_LARGEST)})
-             .checkpoint())
+    widest = _SURE * F.col("mean") / F.coalesce("smallest", F.lit(1))
+    state = written(targets.join(stats, F.col("source").eqNullSafe(F.col("of")))
+                    .withColumn("mean", F.greatest(F.col("source_size") / F.col("all_documents"), F.lit(1e-9)))
+                    .withColumn("full", F.col("target") >= F.col("source_size") * MOST_COPIES)
+                    .select("source", "source_size", "target", "mean", "full", F.lit(0.0).alias("multiplier"),
+                            (-widest).alias("low"), widest.alias("high"), (~F.col("full")).alias("off")), "mix-rates")
     for _ in range(MOST_ITERATIONS):
-        now = state.select(F.col("source").alias("of"), "mean", "multiplier")
+        if not state.where("off").head(1):
+            break
+        now = state.where("off").select(F.col("source").alias("of"), "mean", "full", "multiplier")
         at = (histogram.join(now, F.col("source").eqNullSafe(F.col("of")))
               .withColumn("relative", F.col("size") / F.col("mean")).withColumn("rate", _rate()))
         mass = F.col("documents") * F.col("size") * F.col("rate")
         sums = at.groupBy("of").agg(F.sum(mass).alias("words"),
                                     F.sum(F.when(F.col("rate") < MOST_COPIES, mass * F.col("relative")).otherwise(0.0)).alias("bend"))
-        moved = state.join(sums, F.col("source").eqNullSafe(F.col("of"))).drop("of")
         gap = F.col("words") - F.col("target")
         newton = F.col("multiplier") - gap / F.greatest(F.col("bend"), F.lit(1e-9))
-        moved = (moved.withColumn("low", F.when(gap < 0, F.col("multiplier")).otherwise(F.col("low")))
-                 .withColumn("high", F.when(gap > 0, F.col("multiplier")).otherwise(F.col("high")))
+        moved = (state.join(sums, F.col("source").eqNullSafe(F.col("of")), "left")
+                 .withColumn("off", F.coalesce(F.abs(gap) > TOLERANCE * F.greatest(F.col("target"), F.lit(1.0)), F.lit(False)))
+                 .withColumn("low", F.when(F.col("off") & (gap < 0), F.col("multiplier")).otherwise(F.col("low")))
+                 .withColumn("high", F.when(F.col("off") & (gap > 0), F.col("multiplier")).otherwise(F.col("high")))
                  .withColumn("step", F.when((newton > F.col("low")) & (newton < F.col("high")), newton)
                              .otherwise((F.col("low") + F.col("high")) / 2))
-                 .withColumn("off", F.abs(gap) > TOLERANCE * F.greatest(F.col("target"), F.lit(1.0)))
                  .withColumn("multiplier", F.when(F.col("off"), F.col("step")).otherwise(F.col("multiplier"))))
-        state = moved.select(*state.columns, "off").checkpoint()
-        done = not state.where("off").head(1)
-        state = state.drop("off")
-        if done:
-            break
+        # Read back from a file, the state has its true size: its plan stays short, and small states are broadcast.
+        state = written(moved.select(state.columns), "mix-rates")
     return state
 
 
@@ -106,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     histogram = rows.groupBy("source", "size").agg(F.count("*").alias("documents")).checkpoint()
     sizes = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     rates = balance(histogram, source_targets(sizes, weights)).select(
-        F.col("source").alias("of"), "source_size", "target", "mean", "multiplier")
+        F.col("source").alias("of"), "source_size", "target", "mean", "full", "multiplier")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     rated = (rows.join(rates, F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("relative", F.col("size") / F.col("mean")).withColumn("rate", _rate())
@@ -121,10 +132,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
                                                F.first("target").alias("target"))
             .withColumn("short", F.col("target") - F.sum("sure").over(source))
             .withColumn("miss", F.abs(F.col("short") - F.sum("more").over(source.orderBy("bar")))))
-    best = (bars.groupBy("source").agg(F.min(F.struct("miss", F.coalesce("bar", none).alias("bar"))).alias("best"),
+    best = written(bars.groupBy("source").agg(F.min(F.struct("miss", F.coalesce("bar", none).alias("bar"))).alias("best"),
                                        F.abs(F.first("short")).alias("without"))
             .select(F.col("source").alias("of"),
-                    F.when(F.col("without") <= F.col("best.miss"), none).otherwise(F.col("best.bar")).alias("best")))
+                    F.when(F.col("without") <= F.col("best.miss"), none).otherwise(F.col("best.bar")).alias("best")), "mix-bars")
     extra = F.when(F.col("bar") <= F.col("best"), 1).otherwise(0)
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.col("whole") + extra).cast("int")
     return _closest(rated.join(best, F.col("source").eqNullSafe(F.col("of")))
@@ -138,10 +149,10 @@ def _closest(mixed: DataFrame) -> DataFrame:
     short = F.first("target").over(Window.partitionBy("source")) - F.sum(
         F.col("documents") * F.col("size") * F.col("copies")).over(Window.partitionBy("source"))
     change = F.when(short > 0, F.when(F.col("copies") < MOST_COPIES, 1)).otherwise(F.when(F.col("copies") > 0, -1))
-    best = (cells.select("source", "size", "doc_id", F.abs(short).alias("short"), change.alias("change"))
+    best = written(cells.select("source", "size", "doc_id", F.abs(short).alias("short"), change.alias("change"))
             .where("change is not null and doc_id is not null and abs(short - size) < short")
             .groupBy("source").agg(F.min(F.struct(F.abs(F.col("short") - F.col("size")), "size", "doc_id", "change")).alias("best"))
-            .select(F.col("best.doc_id").alias("changed_id"), F.col("source").alias("changed_source"), F.col("best.change").alias("change")))
+            .select(F.col("best.doc_id").alias("changed_id"), F.col("source").alias("changed_source"), F.col("best.change").alias("change")), "mix-changes")
     return (mixed.join(best, (F.col("doc_id") == F.col("changed_id")) & F.col("source").eqNullSafe(F.col("changed_source")), "left")
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("copies") + F.coalesce("change", F.lit(0))).cast("int").alias("copies")))
@@ -149,8 +160,9 @@ def _closest(mixed: DataFrame) -> DataFrame:
 
 def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, columns unchanged."""
-    copies = (mix_sources(docs, weights).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-              .select(F.struct("doc_id", F.sequence(F.lit(1), "copies").alias("each")).alias("mixed_document")))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_document.doc_id"]))
-            .select(*(docs[f"`{c}`"] for c in docs.columns), F.explode(copies["mixed_document.each"]).alias("mixed_copy"))
-            .drop("mixed_copy"))
+    # Stand for the id and the copies; longer than any other column's name.
+    of, each = ("_".join([name, *docs.columns]) for name in ("of", "copy"))
+    copies = (mix_sources(docs, weights).where("copies > 0").groupBy(F.col("doc_id").alias(of))
+              .agg(F.sequence(F.lit(1), F.max("copies")).alias(each)))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col(f"`{of}`")))
+            .select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.col(f"`{each}`")).alias(each)).drop(each))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cartlytics.llm.storage import written
-from cartlytics.llm.texts import WordHasher, mix, sequence_hashes, text_slices, utf8, word_bounds
+from cartlytics.llm.texts import mix, sequence_hashes, text_slices, utf8, word_bounds, word_hashes
 
 WINDOW = 13
 ANCHOR = 6
@@ -68,11 +68,10 @@ def _phrases(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    hasher = WordHasher()
     for batch in text_slices(batches):
         data, bounds = utf8(batch.column("text"))
         first, last, words = word_bounds(data, bounds)
-        yield batch, hasher(data, first, last), words
+        yield batch, word_hashes(data, first, last), words
 
 
 def _all_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,25 +68,13 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, last, np.searchsorted(first, bounds)
 
 
-class WordHasher:
-    """64-bit hashes of byte ranges, from prefix sums of a polynomial modulo 2^64."""
-
-    def __init__(self) -> None:
-        self.powers = self.inverse = np.ones(1, np.uint64)
-
-    def _grow(self, size: int) -> None:
-        if size > len(self.powers):
-            size = max(size, SLICE_BYTES)
-            for name, base in (("powers", _BASE), ("inverse", pow(_BASE, -1, 1 << 64))):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
-
-    def __call__(self, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        self._grow(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[:len(data)], out=sums[1:])
-        return mix((sums[last] - sums[first]) * self.inverse[first])
+def word_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """XXH64 of each byte range."""
+    import xxhash
+
+    raw = data.tobytes()
+    words = map(raw.__getitem__, map(slice, first.tolist(), last.tolist()))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(first))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

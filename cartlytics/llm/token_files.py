@@ -24,6 +24,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,14 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cartlytics.llm.texts import WordHasher, built_once, text_slices, utf8, word_bounds
+from cartlytics.llm.texts import built_once, text_slices
 
 LEVEL = 3
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _NO_ID = np.iinfo(np.int64).min
-#: Words whose ids a Python worker keeps.
-CACHED_WORDS = 1_200_000
+#: Words whose ids a Python worker keeps, and the longest of them in bytes.
+CACHED_WORDS = 1_000_000
+LONGEST_CACHED = 64
 #: Stands between words that are encoded together; its id separates their ids again.
 _GAP = "~"
 _WORDS_TOGETHER = 500
@@ -62,44 +64,30 @@ class WordEncoder:
         self.gap = self.whole.encode(_GAP, add_special_tokens=False).ids
         self.by_word = (steps == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in splits] == ["Split", "ByteLevel"]
                         and splits[0]["invert"] and splits[0]["behavior"] == "Removed" and len(self.gap) == 1)
-        self.hashes = WordHasher()
-        #: Ids by a word's 64-bit hash.
-        self.words: dict[int, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
 
     def _pack(self, texts: list[str]) -> list[bytes]:
         kind = "H" if self.kind == "<u2" else "I"
         return [array(kind, e.ids).tobytes() for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts of a column, and each text's bounds in them."""
-        if self.by_word:
-            data, bounds = utf8(column)
-            first, last, texts = word_bounds(data, bounds)
-            distinct, example, place = np.unique(self.hashes(data, first, last), return_index=True, return_inverse=True)
-            packed = self._of_words(distinct.tolist(), data, first[example], last[example])
-        else:
-            packed = self._pack([t or "" for t in column.to_pylist()])
-            place, texts = np.arange(len(packed)), np.arange(len(packed) + 1)
-        ids = np.frombuffer(b"".join(packed), self.kind)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        starts = np.cumsum(sizes) - sizes
-        ends = np.append(0, np.cumsum(sizes[place]))
-        return ids[np.repeat(starts[place] - ends[:-1], sizes[place]) + np.arange(ends[-1])], ends[texts]
-
-    def _of_words(self, hashes: list[int], data: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[bytes]:
+    def __call__(self, column: pa.Array) -> list[bytes]:
+        """The ids of each text of a column, packed."""
+        if not self.by_word:
+            return self._pack([t or "" for t in column.to_pylist()])
+        # Without an argument, split() takes bytes apart at space and \t \n \v \f \r.
+        texts = [(t or b"").split() for t in column.cast(pa.large_binary()).to_pylist()]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        packed = list(map(self.words.get, hashes))
-        new = [i for i, ids in enumerate(packed) if ids is None]
-        raw = data.tobytes()
-        found = self._of_new([raw[a:b] for a, b in zip(first[new].tolist(), last[new].tolist())])
-        self.words.update(zip(map(hashes.__getitem__, new), found))
-        for i, ids in zip(new, found):
-            packed[i] = ids
+        new = list(set(chain.from_iterable(texts)).difference(self.words))
+        self.words.update(zip(new, self._of_new(new)))
+        packed = [b"".join(map(self.words.__getitem__, words)) for words in texts]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self.words[word]
         return packed
 
     def _of_new(self, words: list[bytes]) -> list[bytes]:
-        gap, found = _GAP.encode(), []
+        gap, found, words = _GAP.encode(), [], list(words)
         marked = [i for i, word in enumerate(words) if gap in word]
         alone = self._pack([words[i].decode() for i in marked])
         for i in marked:
@@ -182,9 +170,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
 
         def documents() -> Iterator[tuple[int | None, bytes]]:
             for batch in text_slices(batches, slice_bytes=1 << 20):
-                ids, bounds = encode(batch.column("text"))
-                for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
-                    yield doc_id, ids[a:b].tobytes() + end
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
+                    yield doc_id, ids + end
 
         name = f"tokens-{number:06d}.zst"
         attempt = f"{root}/.{name}.{uuid.uuid4().hex}"

@@ -161,8 +161,8 @@ def test_token_files_round_trip(spark, docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encode = token_files.WordEncoder(file.read())
     whole = [e.ids for e in encode.whole.encode_batch([t or "" for t in TEXTS], add_special_tokens=False)]
-    ids, bounds = encode(pa.array(TEXTS))
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole
+    ids = [np.frombuffer(packed, encode.kind).tolist() for packed in encode(pa.array(TEXTS))]
+    assert ids == whole
     found, start = by_id(jobs.token_digests(spark, docs)), 0
     for i, expected in enumerate(whole):
         expected = np.array([*expected, 2], "<u4")
@@ -176,9 +176,25 @@ def test_words_encoded_together_have_the_ids_of_whole_texts():
     # Made-up words: the mark between words, marks alone, combining and invisible characters, and over 500 others.
     odd = ["~ a~b ~~", None, "e\u0301 \u0301e \u00a0 \x85x", "\u0130I \u03a3\u03a3 don't", " ".join(f"w{i}~" if i % 7 == 0 else f"v{i}" for i in range(1200))]
     for _ in range(2):
-        ids, bounds = encode(pa.array(odd))
-        for text, a, b in zip(odd, bounds, bounds[1:]):
-            assert ids[a:b].tolist() == encode.whole.encode(text or "", add_special_tokens=False).ids
+        for text, packed in zip(odd, encode(pa.array(odd)), strict=True):
+            assert np.frombuffer(packed, encode.kind).tolist() == encode.whole.encode(text or "", add_special_tokens=False).ids
+
+
+def colliding_words():
+    """Two words of 1,024 letters that any polynomial hash modulo 2^64 takes for the same."""
+    flips = [bin(i).count("1") % 2 for i in range(1024)]
+    return "".join("ab"[f] for f in flips), "".join("ba"[f] for f in flips)
+
+
+def test_words_alike_to_polynomial_hashes_stay_apart(spark):
+    one, other = colliding_words()
+    encode = token_files.WordEncoder(jobs._tokenizer_file(None, "word_bpe_49k.json"))
+    assert encode.by_word
+    column = pa.array([f"{one} x", f"{other} x", None])
+    assert encode(column) == encode._pack([f"{one} x", f"{other} x", ""])
+    rows = [(i, " ".join([word, *"abcdefghijkl"])) for i, word in enumerate((one, other, one))]
+    found = by_id(substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["n_removed"] for i in range(3)] == [0, 0, 13]
 
 
 def test_frames_are_read_one_by_one():
@@ -259,6 +275,13 @@ def test_benchmark_items(spark, docs):
     assert sorted(r[0] for r in decontamination.drop_contaminated(table, benchmark).collect()) == [3, 4, 5]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Two plus two?")], "item_id long, text string")
+    rows = [(1, "what is two  plus\ntwo"), (2, "two plus twofold"), (3, "two plis two"), (4, "Two plus two")]
+    found = by_id(decontamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark))
+    assert [found[i]["contaminated"] for i in range(1, 5)] == [True, False, False, True]
+
+
 def test_edit_distance():
     def slow(item, text):
         row = [0] * (len(text) + 1)
@@ -302,6 +325,21 @@ def test_mix_meets_its_targets(spark):
     assert mixing.repeat_documents(table).count() == sum(r["copies"] for r in first.values())
 
 
+def test_mix_with_a_source_at_its_cap(spark):
+    # Source a can give at most three times its words, and most of its documents have one word.
+    rows = [(i, "w" if i % 9 else "w " * 400, "a") for i in range(60)] + [(i, "v " * 50, "b") for i in range(60, 600)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    capped = mixed.where("source = 'a'")
+    assert {(r["target"], r["copies"]) for r in capped.collect()} == {(3.0 * capped.first()["source_size"], 3)}
+    near = mixed.where("source = 'b'").selectExpr("sum(size * copies) / max(target)").first()[0]
+    assert near == pytest.approx(1, rel=0.01)
+
+
+def test_repeated_documents_keep_columns_of_any_name(spark):
+    table = spark.createDataFrame([(1, "a b", "s", 5), (2, "c", "s", 6)], "doc_id long, text string, source string, mixed_copy int")
+    assert mixing.repeat_documents(table).columns == table.columns
+
+
 @pytest.mark.parametrize("run", [exact_dedup.exact_duplicates, substring_dedup.remove_repeated_passages, simhash.simhash_groups,
                                  mixing.mix_sources, lambda d: jobs.token_digests(d.sparkSession, d)])
 def test_empty_table(docs, run):

@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartlytics.llm import (decontamination, exact_dedup, licences, mixing, simhash, substring_dedup, token_counts,
-                            token_files, toxicity, url_filters)
+from cartlytics.llm import (decontamination, embedding_dedup, exact_dedup, licences, mixing, simhash, source_terms,
+                            substring_dedup, token_counts, token_files, toxicity, url_filters)
 from cartlytics.llm.storage import file_uri
 from cartlytics.session import new_run_folder, shared_folder
 
@@ -103,3 +103,13 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words that every document keeps once passages of earlier documents are removed."""
     kept = substring_dedup.remove_repeated_passages(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's terms lie from those of the other sources of its language, and its typical terms."""
+    return source_terms.source_divergence(table(spark, folder, "documents"))
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"))

@@ -52,6 +52,31 @@ def warehouse_cart_rollup(rows: DataFrame) -> DataFrame:
         F.max("duration").alias("longest"))
 
 
+def reconcile_warehouse_with_features(warehouse: DataFrame, features: DataFrame) -> DataFrame:
+    """Carts whose warehouse rows and feature rows disagree, or that one of the tables lacks.
+
+    Both tables are summed up in one aggregation on the cart, each into columns
+    of its own, so no join is needed and repeated loads show as they are.
+    """
+    def tagged(rows: DataFrame, side: str, bought) -> DataFrame:
+        return rows.where(F.col("cart").isNotNull()).select(
+            "cart", F.lit(side).alias("side"), F.col("added").cast("bigint").alias("added"),
+            F.col("removed").cast("bigint").alias("removed"), bought.alias("bought"))
+
+    both = tagged(warehouse, "wh", F.col("buy") == "false").unionByName(tagged(features, "ft", ~F.col("buy")))
+
+    def of(side: str) -> list:
+        own = F.col("side") == side
+        return [F.count_if(own).alias(f"{side}_rows"),
+                F.sum(F.when(own, F.coalesce("added", F.lit(0))).otherwise(0)).alias(f"{side}_added"),
+                F.sum(F.when(own, F.coalesce("removed", F.lit(0))).otherwise(0)).alias(f"{side}_removed"),
+                (F.count_if(own & F.col("bought")) > 0).alias(f"{side}_bought")]
+
+    differ = " OR ".join(["wh_rows = 0", "ft_rows = 0", *(f"wh_{c} <> ft_{c}" for c in ("added", "removed", "bought"))])
+    return both.groupBy("cart").agg(*of("wh"), *of("ft")).where(differ).select(
+        "cart", *(f"{side}_{c}" for c in ("rows", "added", "removed", "bought") for side in ("wh", "ft")))
+
+
 # DuckDB statements of the warehouse operators, used to test them.
 CUSTOMER_CART_HISTORY_SQL = """
 SELECT customer, count(*) AS n_rows, count(DISTINCT cart) AS n_carts,
@@ -85,3 +110,20 @@ SELECT cart, count(*) AS n_rows, max(customer) AS customer, CAST(sum(added) AS B
        min(cartstart) AS cartstart, max(duration) AS longest
 FROM d GROUP BY cart
 """
+
+RECONCILE_WAREHOUSE_WITH_FEATURES_SQL = """
+WITH w AS (
+  SELECT cart, count(*) AS wh_rows, sum(added) AS wh_added, sum(removed) AS wh_removed, bool_or(buy = 'false') AS wh_bought
+  FROM warehouse_carts WHERE cart IS NOT NULL GROUP BY 1),
+f AS (
+  SELECT cart, count(*) AS ft_rows, sum(added) AS ft_added, sum(removed) AS ft_removed, bool_or(NOT buy) AS ft_bought
+  FROM feature_history WHERE cart IS NOT NULL GROUP BY 1),
+j AS (
+  SELECT cart, coalesce(wh_rows, 0) AS wh_rows, coalesce(ft_rows, 0) AS ft_rows,
+         CAST(coalesce(wh_added, 0) AS BIGINT) AS wh_added, CAST(coalesce(ft_added, 0) AS BIGINT) AS ft_added,
+         CAST(coalesce(wh_removed, 0) AS BIGINT) AS wh_removed, CAST(coalesce(ft_removed, 0) AS BIGINT) AS ft_removed,
+         coalesce(wh_bought, false) AS wh_bought, coalesce(ft_bought, false) AS ft_bought
+  FROM w FULL JOIN f USING (cart))
+SELECT * FROM j
+WHERE wh_rows = 0 OR ft_rows = 0 OR wh_added <> ft_added OR wh_removed <> ft_removed OR wh_bought <> ft_bought
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlytics.operators import aggregates, filters, quality, reports, rules, warehouse
+from cartlytics.operators import aggregates, baskets, filters, quality, reports, rules, timing, warehouse
 from cartlytics.operators.payloads import parse_stream_payloads, stream_payload_issues
 from cartlytics.functions.wire import event_json
 from cartlytics.schemas import ADDED, WAREHOUSE_COLUMNS
@@ -130,6 +130,22 @@ def run_cart_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.cart_anomaly_report(cart_events(spark, tables_dir))
 
 
+def run_also_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.also_bought_products(cart_events(spark, tables_dir))
+
+
+def run_cart_recovery_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.cart_recovery_list(cart_events(spark, tables_dir))
+
+
+def run_cart_session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.cart_session_gaps(cart_events(spark, tables_dir))
+
+
+def run_late_rows_recovered_by_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.late_rows_recovered_by_backfill(cart_events(spark, tables_dir), read_table(spark, tables_dir, "stream_reads"))
+
+
 def run_dedupe_cart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """De-duplicate the archive and write the result as a new Parquet table."""
     out = new_run_folder(spark, "deduped-events")
@@ -178,6 +194,11 @@ def run_warehouse_cart_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
     return warehouse.warehouse_cart_rollup(_warehouse(spark, tables_dir))
 
 
+def run_reconcile_warehouse_with_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.reconcile_warehouse_with_features(_warehouse(spark, tables_dir),
+                                                       read_table(spark, tables_dir, "feature_history"))
+
+
 def _table_name(folder: str) -> str:
     return "cart_table_" + folder.rstrip("/").rsplit("-", 1)[-1]
 

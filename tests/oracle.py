@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["cart_events", "stream_records", "warehouse_carts", "staging_files",
+TABLES = ["cart_events", "stream_records", "stream_reads", "warehouse_carts", "staging_files",
           "feature_history", "score_requests"]
 
 

@@ -156,11 +156,11 @@ def run_dedupe_cart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_validate_cart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every event and quarantine the rows that break a rule.
 
-    The clean rows are passed on as a DataFrame (``quality.split_valid_rows``)
-    rather than copied; only the quarantine is written.
+    The other rows are written beside the quarantine, unchanged.
     """
     out = new_run_folder(spark, "validated-events")
-    _, quarantined = quality.split_valid_rows(cart_events(spark, tables_dir))
+    valid, quarantined = quality.split_valid_rows(cart_events(spark, tables_dir))
+    valid.write.parquet(f"{out}/events")
     quarantined.write.parquet(f"{out}/quarantine")
     return (spark.read.parquet(f"{out}/quarantine")
             .select("seq", "arrival_ts", F.explode("rules").alias("rule")))

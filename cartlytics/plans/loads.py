@@ -24,7 +24,7 @@ from cartlytics.schemas import ARCHIVED_COLUMNS, FEATURES, WAREHOUSE_COLUMNS
 from cartlytics.session import new_run_folder, path_exists, read_text, write_text
 from cartlytics.sources import cart_table
 from cartlytics.sources.archive import (
-    read_event_archive, scan_day_slice, scan_hour_slice, write_event_archive,
+    read_event_archive, scan_day_slice, scan_delivery_slice, scan_hour_slice, write_event_archive,
 )
 from cartlytics.sources.csv_files import (
     FEATURE_CSV_READ, FEATURE_CSV_WRITE, parse_staging_lines, read_features_csv, read_summary_csv, write_features_csv,
@@ -154,8 +154,10 @@ def merge_stream_tail(spark: SparkSession, archive: DataFrame, records: DataFram
     """
     merged_before = _with_delta(spark, archive, delta_root)
     parsed = parse_stream_payloads(records)
-    parsed.where(~F.col("valid")).select("record_id", "received_at") \
-        .join(records.select("record_id", "payload").dropDuplicates(["record_id"]), "record_id") \
+    unread = parsed.where(~F.col("valid")).select("record_id", "received_at").dropDuplicates(["record_id"])
+    if path_exists(spark, quarantine):
+        unread = unread.join(spark.read.parquet(quarantine).select("record_id").checkpoint(), "record_id", "left_anti")
+    unread.join(records.select("record_id", "payload").dropDuplicates(["record_id"]), "record_id") \
         .write.mode("append").parquet(quarantine)
     tail = (parsed.where(F.col("valid")).dropDuplicates(["record_id"])
             .select(*[c for c in ARCHIVED_COLUMNS if c not in ("seq", "arrival_ts")],
@@ -173,6 +175,20 @@ def _with_delta(spark: SparkSession, archive: DataFrame, delta_root: str) -> Dat
     return base
 
 
+# ---- archives in other layouts ---------------------------------------------
+
+def import_delivery_archive(spark: SparkSession, delivery_root: str, archive_root: str, key: str = "") -> None:
+    """File the records of a delivery service's archive in the event archive, by arrival hour.
+
+    ``key`` limits the import to one hour or day. Hours that are imported again
+    are replaced. Their folder is all that is known of the records' arrival, so
+    they take the start of the hour as arrival time, and no sequence number.
+    """
+    records = scan_delivery_slice(spark, delivery_root, key)
+    arrival = F.to_timestamp(F.concat("hour", F.lit("Z")), "yyyy/MM/dd/HHXXX")
+    write_event_archive(records.withColumns({"seq": F.lit(None).cast("bigint"), "arrival_ts": arrival}), archive_root)
+
+
 # ---- jobs over a tables folder ---------------------------------------------
 
 def _new_table(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -183,11 +199,11 @@ def _new_table(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def run_scan_hour_slice(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR) -> DataFrame:
-    return scan_hour_slice(spark, archive_for(spark, tables_dir), hour)
+    return scan_hour_slice(spark, archive_for(spark, tables_dir, hour), hour)
 
 
 def run_scan_day_slice(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return scan_day_slice(spark, archive_for(spark, tables_dir), day)
+    return scan_day_slice(spark, archive_for(spark, tables_dir, day), day)
 
 
 def run_write_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,19 +217,19 @@ def run_write_event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_write_summary_csv(spark: SparkSession, tables_dir: str, hour: str = DEFAULT_HOUR) -> DataFrame:
     folder = f"{new_run_folder(spark, 'staging')}/{hour}"
-    write_summary_csv(cart_summary(scan_hour_slice(spark, archive_for(spark, tables_dir), hour)), folder)
+    write_summary_csv(cart_summary(scan_hour_slice(spark, archive_for(spark, tables_dir, hour), hour)), folder)
     return spark.read.text(folder).select(F.lit(hour).alias("slice"), F.col("value").alias("line"))
 
 
 def run_write_features_csv(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     folder = f"{new_run_folder(spark, 'ml')}/{day}"
-    write_features_csv(cart_features(scan_day_slice(spark, archive_for(spark, tables_dir), day)), folder)
+    write_features_csv(cart_features(scan_day_slice(spark, archive_for(spark, tables_dir, day), day)), folder)
     return spark.read.text(folder).select(F.lit(day).alias("day"), F.col("value").alias("line"))
 
 
 def run_hourly_cart_summary_load(spark: SparkSession, tables_dir: str,
                                  run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    archive = archive_for(spark, tables_dir)
+    archive = archive_for(spark, tables_dir, previous_hour_key(run_time))
     folder, name = _new_table(spark, "hourly-load")
     return hourly_cart_summary_load(spark, archive, name, f"{folder}/staging", run_time)
 
@@ -221,7 +237,7 @@ def run_hourly_cart_summary_load(spark: SparkSession, tables_dir: str,
 def run_catch_up_hourly_loads(spark: SparkSession, tables_dir: str,
                               last_loaded: str = DEFAULT_LAST_LOADED,
                               run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    archive = archive_for(spark, tables_dir)
+    archive = archive_for(spark, tables_dir, *hours_after(last_loaded, run_time))
     folder, name = _new_table(spark, "catch-up")
     return catch_up_hourly_loads(spark, archive, name, f"{folder}/staging",
                                  f"{folder}/last_loaded_hour", last_loaded, run_time)
@@ -236,7 +252,7 @@ def run_backfill_hourly_summaries(spark: SparkSession, tables_dir: str) -> DataF
 def run_daily_feature_export(spark: SparkSession, tables_dir: str,
                              run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     root = f"{new_run_folder(spark, 'daily-export')}/ml"
-    return daily_feature_export(spark, archive_for(spark, tables_dir), root, run_time)
+    return daily_feature_export(spark, archive_for(spark, tables_dir, previous_day_key(run_time)), root, run_time)
 
 
 def run_backfill_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,6 +281,8 @@ SCAN_HOUR_SLICE_SQL = f"SELECT * FROM cart_events WHERE {_HOUR} = '{DEFAULT_HOUR
 SCAN_DAY_SLICE_SQL = f"SELECT * FROM cart_events WHERE {_DAY} = '{DEFAULT_DAY}'"
 WRITE_EVENT_ARCHIVE_SQL = f"SELECT *, {_HOUR} AS hour FROM cart_events"
 
+IMPORTED_RECORDS_SQL = f'SELECT type, "timestamp", customer, cart, product, productlist, {_HOUR} AS hour FROM cart_events'
+
 
 def _warehouse_rows_sql(where: str) -> str:
     return f"""

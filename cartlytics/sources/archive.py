@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlytics.functions.columns import utc_text
-from cartlytics.schemas import ARCHIVED_COLUMNS, ARCHIVED_EVENT
+from cartlytics.schemas import ARCHIVED_COLUMNS, ARCHIVED_EVENT, EVENT
+from cartlytics.session import path_exists
 
 PARTITIONS = ["year", "month", "day", "hour"]
 # Microsecond timestamps with the zone offset, so arrival times round-trip exactly.
@@ -86,10 +87,24 @@ def scan_day_slice(spark: SparkSession, root: str, day: str) -> DataFrame:
             .select(*ARCHIVED_COLUMNS))
 
 
+def scan_delivery_slice(spark: SparkSession, root: str, key: str = "") -> DataFrame:
+    """Records of a delivery service's archive, whose folders are bare ``yyyy/MM/dd/HH``.
+
+    ``key`` is an hour, a day or any other leading part of such a folder name;
+    only that folder is listed and read. Returns the six record fields and
+    ``hour``, the folder of the record's file. A missing folder has no records.
+    """
+    folder = f"{root.rstrip('/')}/{key.strip('/')}".rstrip("/")
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], T.StructType(EVENT.fields + [T.StructField("hour", T.StringType())]))
+    hour = F.regexp_extract(F.input_file_name(), r"(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1)
+    return (spark.read.schema(EVENT).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
+            .json(folder).withColumn("hour", hour))
+
+
 def scan_events_json(spark: SparkSession, path: str) -> DataFrame:
     """Wire records (plain or gzip JSON lines) with the declared six-field schema.
 
     An unreadable line yields a row of nulls, which the typed-event filter drops.
     """
-    from cartlytics.schemas import EVENT
     return spark.read.schema(EVENT).option("mode", "PERMISSIVE").json(path)

@@ -16,6 +16,8 @@ from cartlytics.schemas import WAREHOUSE_COLUMNS
 
 #: Buckets of a new table. One that holds billions of rows an hour needs more; the count is fixed for good.
 DEFAULT_BUCKETS = 4
+#: Rows of one bucket that a stream's task writes.
+ROWS_PER_TASK = 5_000_000
 
 _DDL_COLUMNS = ("customer INT, cart BIGINT, duration INT, buy STRING, added INT, removed INT, "
                 "thinking INT, cartstart BIGINT, cartstarttime TIMESTAMP")
@@ -65,10 +67,18 @@ def _clustered(rows: DataFrame, buckets: int, by_slice: bool) -> DataFrame:
 
     Spark assigns bucket ``pmod(hash(customer), n)``. Rebalancing on the same
     expression splits the bucket of a customer with very many rows over several
-    tasks, each with a file of its own.
+    tasks, each with a file of its own. Rebalancing needs adaptive execution,
+    which streams run without; their rows, which should be persisted, are
+    counted and large buckets split by cart.
     """
     rows = rows.withColumn("bucket", F.expr(f"pmod(hash(customer), {buckets})"))
-    return rows.hint("rebalance", *(["slice"] if by_slice else []), "bucket").drop("bucket")
+    keys = [*(["slice"] if by_slice else []), "bucket"]
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", *keys).drop("bucket")
+    # One row for each slice and bucket of the batch.
+    parts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_TASK).alias("parts"))
+    return (rows.join(F.broadcast(parts), keys).repartition(*keys, F.pmod(F.xxhash64("cart"), "parts"))
+            .select(*[c for c in rows.columns if c != "bucket"]))
 
 
 def overwrite_slices(rows: DataFrame, name: str) -> None:

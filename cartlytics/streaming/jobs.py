@@ -39,6 +39,15 @@ def _watermarked(events: DataFrame, delay: str) -> DataFrame:
     return events.withWatermark("arrival_ts", delay)
 
 
+def _has_type() -> F.Column:
+    """Whether a record has a type, put so that records without one still move the watermark.
+
+    Tests of ``type`` alone are applied before the watermark is taken; those
+    that also need the arrival time are not.
+    """
+    return F.unix_micros("arrival_ts") < F.when(F.col("type").isNull(), F.lit(-2 ** 63)).otherwise(F.lit(2 ** 63 - 1))
+
+
 def _slice_of(window_col: str = "window") -> F.Column:
     return utc_text(F.col(f"{window_col}.start"), HOUR_FORMAT)
 
@@ -87,13 +96,14 @@ def stream_hourly_cart_summary(events: DataFrame, table: str, checkpoint: str,
     slice overwrite, so a batch replayed after a failure adds nothing.
     """
     summary = (_watermarked(events, delay)
-               .where(F.col("type").isNotNull())
+               .where(_has_type())
                .groupBy(F.window("arrival_ts", "1 hour"), "cart")
                .agg(*summary_measures()))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = to_warehouse_rows(batch.withColumn("slice", _slice_of()).drop("window"))
+        rows = to_warehouse_rows(batch.withColumn("slice", _slice_of()).drop("window")).persist()
         cart_table.overwrite_slices(rows, table)
+        rows.unpersist()
 
     return _start(summary.writeStream.outputMode("append").foreachBatch(load)
                   .option("checkpointLocation", checkpoint), trigger).start()
@@ -110,13 +120,13 @@ def stream_abandonment_kpis(events: DataFrame, sink: str, checkpoint: str,
     which overwrites that hour's folder of the Parquet sink.
     """
     per_cart = (_watermarked(events, delay)
-                .where(F.col("type").isNotNull() & F.col("cart").isNotNull())
+                .where(_has_type())
                 .groupBy(F.window("arrival_ts", "1 hour"), "cart")
                 .agg(F.max(is_type(BUY).cast("int")).alias("bought"),
                      F.max(is_type(DISCARD).cast("int")).alias("discarded")))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.groupBy(_slice_of().alias("hour")).agg(
+        hours = batch.where(F.col("cart").isNotNull()).groupBy(_slice_of().alias("hour")).agg(
             F.count(F.lit(1)).alias("n_carts"),
             F.count_if(F.col("bought") == 1).alias("n_bought"),
             F.count_if((F.col("bought") == 0) & (F.col("discarded") == 1)).alias("n_discarded"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 import tempfile
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cartlytics.operators.aggregates import cart_features, cart_summary
 from cartlytics.plans import loads
+from cartlytics.plans.common import archive_for
 from cartlytics.schemas import ARCHIVED_COLUMNS
-from cartlytics.session import write_text
+from cartlytics.session import local_path, write_text
 from cartlytics.sources import cart_table
-from cartlytics.sources.archive import read_event_archive, scan_day_slice, scan_hour_slice, write_event_archive
+from cartlytics.sources.archive import read_event_archive, scan_day_slice, scan_delivery_slice, scan_hour_slice, write_event_archive
 from cartlytics.sources.csv_files import parse_staging_lines, read_features_csv, staging_lines, write_features_csv
 from tests.fixtures import at, events
 from tests.oracle import spark_bag
@@ -200,3 +202,32 @@ def test_feature_text_survives_the_csv_files(spark):
     out = folder()
     write_features_csv(rows, out)
     assert sorted(r["productlist"] for r in read_features_csv(spark, out).collect()) == sorted(values)
+
+
+def test_import_of_a_delivery_archive(spark):
+    base = folder()
+    # A made-up archive of two hours, with a null field and a repeated record.
+    lines = {"2024/01/01/22": ['{"type":"login","timestamp":1,"customer":7,"cart":1,"product":"0","productlist":""}'] * 2,
+             "2024/01/01/23": ['{"type":null,"timestamp":2,"customer":null,"cart":1,"product":"5","productlist":""}']}
+    for hour, texts in lines.items():
+        os.makedirs(f"{base}/streams/{hour}")
+        with gzip.open(f"{base}/streams/{hour}/delivery-1.gz", "wt") as file:
+            file.write("\n".join(texts))
+    # Reading one hour lists the files of its folder only.
+    one = scan_delivery_slice(spark, f"{base}/streams", "2024/01/01/22")
+    assert [os.path.dirname(f).split("streams/")[1] for f in one.inputFiles()] == ["2024/01/01/22"]
+    assert scan_delivery_slice(spark, f"{base}/streams", "2025/01").count() == 0
+    loads.import_delivery_archive(spark, f"{base}/streams", f"{base}/archive")
+    first = spark_bag(read_event_archive(spark, f"{base}/archive"))
+    loads.import_delivery_archive(spark, f"{base}/streams", f"{base}/archive", "2024/01/01/22")
+    assert spark_bag(read_event_archive(spark, f"{base}/archive")) == first
+    assert scan_hour_slice(spark, f"{base}/archive", "2024/01/01/22").count() == 2
+    assert scan_day_slice(spark, f"{base}/archive", "2024/01/01").where("type is null").first()["product"] == "5"
+
+
+def test_reading_an_hour_files_only_that_hour(spark, tables):
+    root = local_path(archive_for(spark, tables, "2024/06/05/10"))
+    assert [f.split("year=")[1] for f in glob.glob(f"{root}/year=*/month=*/day=*/hour=*")].count("2024/month=06/day=05/hour=10") == 1
+    assert not glob.glob(f"{root}/year=2024/month=06/day=05/hour=11")
+    archive_for(spark, tables, "2024/06/05")
+    assert glob.glob(f"{root}/year=2024/month=06/day=05/hour=11")

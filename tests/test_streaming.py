@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ ROWS = [
     ("cartDiscard", 1990, 8, 2, "0", "8000", 7, at(12, 1)),
     ("login", 3000, 9, None, "0", "", 8, at(12, 2)),
 ]
-# Later typed records whose only role is to move the watermark past hour 12.
-CLOSERS = [("login", None, None, -1, "0", "", 100, at(14, 10))]
+# Later records without a type, whose only role is to move the watermark past hour 12.
+CLOSERS = [(None, None, None, -1, "0", "", 100, at(14, 10))]
 
 
 def _feed(spark, folder: str, rows, part: str) -> None:
@@ -56,6 +57,8 @@ def test_hourly_summary_stream_equals_batch_and_restart_adds_nothing(spark):
     cart_table.create_cart_table(spark, "batch_t", f"{base}/batch", sliced=True)
     want = backfill_hourly_summaries(spark, events(spark, ROWS), "batch_t")
     assert spark_bag(got) == spark_bag(want, got.columns)
+    files = [len(glob.glob(f"{base}/{name}/slice=*/*.parquet")) for name in ("table", "batch")]
+    assert 0 < files[0] <= files[1]
 
 
 def test_kpi_stream_emits_each_closed_hour_once(spark):

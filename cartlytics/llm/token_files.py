@@ -38,7 +38,7 @@ LEVEL = 3
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _NO_ID = np.iinfo(np.int64).min
 #: Words whose ids a Python worker keeps, and the longest of them in bytes.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 LONGEST_CACHED = 64
 #: Stands between words that are encoded together; its id separates their ids again.
 _GAP = "~"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from cartlytics.ml import dataset
 from cartlytics.plans import ml_jobs
-from cartlytics.session import local_path
+from cartlytics.session import local_path, shared_folder
 from cartlytics.tables import cart_events, read_table
 
 
@@ -25,6 +26,9 @@ def test_each_day_trains_on_earlier_files_and_tests_its_own_carts(spark, tables)
         earlier = sum(n for (other, _), n in files.items() if other < day)
         assert (row["n_train"], row["n_test"]) == (7 * earlier // 10, files[day, 1])
     assert max(r["auc"] for r in found.values() if r["n_test"] >= 50) > 0.8
+    # Each day's rows lie in a folder of their own, so its export reads no other day.
+    kept = glob.glob(f"{local_path(shared_folder(spark))}/training-replay-*/by-day/day=*")
+    assert len(kept) == len(found)
 
 
 def test_training_again_replaces_the_model_and_keeps_earlier_days(spark, tables):

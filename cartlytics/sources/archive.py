@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cartlytics.functions.columns import utc_text
 from cartlytics.schemas import ARCHIVED_COLUMNS, ARCHIVED_EVENT, EVENT
-from cartlytics.session import path_exists
+from cartlytics.session import open_folders, path_exists
 
 PARTITIONS = ["year", "month", "day", "hour"]
 # Microsecond timestamps with the zone offset, so arrival times round-trip exactly.
@@ -41,18 +41,23 @@ def write_event_archive(events: DataFrame, root: str) -> None:
     several tasks instead of landing in one. The row's position in the scan
     breaks ties, so even many copies of one record can be split.
     """
-    (with_hour_folders(events)
-     .withColumn("_tie", F.monotonically_increasing_id())
-     .repartitionByRange(F.col("arrival_ts"), F.col("_tie"))
-     .drop("_tie")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("compression", "gzip")
-     .option("ignoreNullFields", "false")
-     .option("timestampFormat", TIMESTAMP_FORMAT)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE)
-     .partitionBy(*PARTITIONS)
-     .json(root))
+    write_hour_folders(with_hour_folders(events)
+                       .withColumn("_tie", F.monotonically_increasing_id())
+                       .repartitionByRange(F.col("arrival_ts"), F.col("_tie"))
+                       .drop("_tie"), root)
+
+
+def write_hour_folders(filed: DataFrame, root: str) -> None:
+    """Write events that carry their folder columns, as they are dealt to tasks."""
+    with open_folders(filed.sparkSession):
+        (filed.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .option("compression", "gzip")
+         .option("ignoreNullFields", "false")
+         .option("timestampFormat", TIMESTAMP_FORMAT)
+         .option("maxRecordsPerFile", RECORDS_PER_FILE)
+         .partitionBy(*PARTITIONS)
+         .json(root))
 
 
 def read_event_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +102,7 @@ def scan_delivery_slice(spark: SparkSession, root: str, key: str = "") -> DataFr
     folder = f"{root.rstrip('/')}/{key.strip('/')}".rstrip("/")
     if not path_exists(spark, folder):
         return spark.createDataFrame([], T.StructType(EVENT.fields + [T.StructField("hour", T.StringType())]))
-    hour = F.regexp_extract(F.input_file_name(), r"(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1)
+    hour = F.regexp_extract(F.substring_index(F.input_file_name(), "/", -5), r"^(\d{4}/\d{2}/\d{2}/\d{2})/", 1)
     return (spark.read.schema(EVENT).option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
             .json(folder).withColumn("hour", hour))
 

@@ -231,3 +231,20 @@ def test_reading_an_hour_files_only_that_hour(spark, tables):
     assert not glob.glob(f"{root}/year=2024/month=06/day=05/hour=11")
     archive_for(spark, tables, "2024/06/05")
     assert glob.glob(f"{root}/year=2024/month=06/day=05/hour=11")
+
+
+def test_import_reads_each_delivered_file_once(spark, tmp_path):
+    folder = tmp_path / "streams/2024/06/04/05"
+    folder.mkdir(parents=True)
+    # Two made-up records.
+    (folder / "part-0.json").write_text('{"type": "login", "cart": 1}\n{"type": "cartBuy", "cart": 1}\n')
+    context = spark.sparkContext
+    context.setJobGroup("delivery-import", "")
+    try:
+        loads.import_delivery_archive(spark, str(tmp_path / "streams"), str(tmp_path / "archive"))
+        tracker = context.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("delivery-import")]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sum(len(job.stageIds) for job in jobs) == 1
+    assert scan_hour_slice(spark, str(tmp_path / "archive"), "2024/06/04/05").count() == 2

@@ -9,6 +9,8 @@ from cartlytics.schemas import ADDED, BUY, DISCARD, EVENT_TYPES, RECORD_FIELDS,
 
 # Plausible event times: epoch seconds of 2000-01-01T00:00:00Z through 2099-12-31T23:59:59Z.
 TIMESTAMP_MIN, TIMESTAMP_MAX = 946684800, 4102444799
+# Rows that one task de-duplicates: a few hundred megabytes of groups.
+RECORDS_PER_TASK = 1_000_000
 
 
 def dedupe_cart_events(events: DataFrame) -> DataFrame:
@@ -16,13 +18,15 @@ def dedupe_cart_events(events: DataFrame) -> DataFrame:
 
     Re-deliveries (same seq) and client resends (new seq, same content) both
     collapse; ``n_copies`` counts them. Rows with all six fields null
-    (unreadable lines) are dropped. The aggregation is algebraic, so repeated
-    records combine map-side before the shuffle.
+    (unreadable lines) are dropped. Nearly all records are distinct, so a task
+    keeps a group for almost every row it reads: rows are dealt by their content
+    to as many tasks as keep about ``RECORDS_PER_TASK`` rows each.
     """
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // RECORDS_PER_TASK))
     readable = events.where(F.coalesce(*[F.col(c).cast("string") for c in RECORD_FIELDS]).isNotNull())
     # Rows sharing a seq are identical, so the arrival of the smallest seq is exact.
     # Both aggregates keep fixed-width buffers, so Spark hash-aggregates them.
-    return (readable.groupBy(*RECORD_FIELDS)
+    return (readable.repartition(tasks, *RECORD_FIELDS).groupBy(*RECORD_FIELDS)
             .agg(F.min("seq").alias("seq"), F.min_by("arrival_ts", "seq").alias("arrival_ts"),
                  F.count(F.lit(1)).alias("n_copies"))
             .select(*RECORD_FIELDS, "seq", "arrival_ts", "n_copies"))

@@ -139,3 +139,10 @@ def test_added_minus_removed_is_the_basket_size_on_complete_carts(spark):
     for cart in (1, 2):
         f = feats[cart]
         assert f["added"] - f["removed"] == len(f["productlist"].split("-"))
+
+
+def test_dedupe_deals_rows_to_more_tasks_as_they_grow(spark, tables, monkeypatch):
+    events = cart_events(spark, tables)
+    monkeypatch.setattr(quality, "RECORDS_PER_TASK", 100)
+    found = quality.dedupe_cart_events(events)
+    assert found.rdd.getNumPartitions() >= events.count() // 100

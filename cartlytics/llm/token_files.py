@@ -19,20 +19,21 @@ Other columns are ignored.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cartlytics.llm.texts import built_once, text_slices
+from cartlytics.llm.texts import built_once, text_slices, utf8
 
 LEVEL = 3
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -43,14 +44,20 @@ LONGEST_CACHED = 64
 #: Stands between words that are encoded together; its id separates their ids again.
 _GAP = "~"
 _WORDS_TOGETHER = 500
+#: Words of a-z and the small letters from U+00DF to U+00FF.
+_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
+#: First bytes of the combining marks from U+0300 to U+036F.
+_COMBINING = (b"\xcc", b"\xcd")
 
 
 class WordEncoder:
     """Ids of texts from a tokenizer that never joins words across white space.
 
     Distinct words are encoded once, many in one text with a mark between them,
-    and their ids joined. Words that hold the mark are encoded alone. Tokenizers
-    of another make encode every text whole.
+    and their ids joined. Words that hold the mark are encoded alone. Words of
+    small Latin letters, which normalising and splitting leave as they are, go
+    to a copy of the tokenizer without these steps. Tokenizers of another make
+    encode every text whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -64,42 +71,73 @@ class WordEncoder:
         self.gap = self.whole.encode(_GAP, add_special_tokens=False).ids
         self.by_word = (steps == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in splits] == ["Split", "ByteLevel"]
                         and splits[0]["invert"] and splits[0]["behavior"] == "Removed" and len(self.gap) == 1)
+        if self.by_word:
+            plain = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, splits[1]]}
+            self.plain = Tokenizer.from_str(json.dumps({**config, "normalizer": None, "pre_tokenizer": plain}))
         self.words: dict[bytes, bytes] = {}
 
-    def _pack(self, texts: list[str]) -> list[bytes]:
+    def _pack(self, texts: list[str], tokenizer=None) -> list[bytes]:
         kind = "H" if self.kind == "<u2" else "I"
-        return [array(kind, e.ids).tobytes() for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(kind, e.ids).tobytes() for e in (tokenizer or self.whole).encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, column: pa.Array) -> list[bytes]:
         """The ids of each text of a column, packed."""
         if not self.by_word:
             return self._pack([t or "" for t in column.to_pylist()])
-        # Without an argument, split() takes bytes apart at space and \t \n \v \f \r.
-        texts = [(t or b"").split() for t in column.cast(pa.large_binary()).to_pylist()]
+        data, bounds = utf8(column)
+        raw = data.tobytes()
+        # The tokenizer ignores case, but some small letters only have a form joined with a combining mark.
+        if not any(mark in raw for mark in _COMBINING):
+            raw = raw.lower()
+        texts = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(bounds), pa.py_buffer(raw))
+        # Splits at space and \t \n \v \f \r; white space at an end of a text gives an empty word.
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self.words))
+        new = [word for word in distinct if word not in self.words]
         self.words.update(zip(new, self._of_new(new)))
-        packed = [b"".join(map(self.words.__getitem__, words)) for words in texts]
+        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary()).take(words.indices)
         for word in new:
             if len(word) > LONGEST_CACHED:
                 del self.words[word]
-        return packed
+        _, offsets, joined = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()].tolist()
+        packed = memoryview(joined or b"")
+        return [packed[start:end].tobytes() for start, end in zip(ends, ends[1:])]
 
     def _of_new(self, words: list[bytes]) -> list[bytes]:
-        gap, found, words = _GAP.encode(), [], list(words)
-        marked = [i for i, word in enumerate(words) if gap in word]
-        alone = self._pack([words[i].decode() for i in marked])
-        for i in marked:
-            words[i] = b""
-        texts = [(b" " + gap + b" ").join(words[i:i + _WORDS_TOGETHER]).decode() for i in range(0, len(words), _WORDS_TOGETHER)]
-        for packed in self._pack(texts):
+        """The ids of new words; a stop or comma after small letters is a piece of its own."""
+        found: dict[bytes, bytes] = {}
+        plain, others, stopped = set(), [], []
+        for word in words:
+            stem = word.rstrip(b".,")
+            if _PLAIN(stem):
+                if stem is not word:
+                    stopped.append((word, stem, word[len(stem):]))
+                if stem in self.words:
+                    found[stem] = self.words[stem]
+                else:
+                    plain.add(stem)
+            elif _GAP.encode() in word:
+                found[word] = self._pack([word.decode()])[0]
+            else:
+                others.append(word)
+        others += {stops for _, _, stops in stopped}
+        for tokenizer, part in ((self.plain, list(plain)), (self.whole, others)):
+            found.update(zip(part, self._together(tokenizer, part)))
+        for word, stem, stops in stopped:
+            found[word] = found[stem] + found[stops]
+        return [found[word] for word in words]
+
+    def _together(self, tokenizer, words: list[bytes]) -> Iterator[bytes]:
+        gap = f" {_GAP} ".encode()
+        texts = [gap.join(words[i:i + _WORDS_TOGETHER]).decode() for i in range(0, len(words), _WORDS_TOGETHER)]
+        for packed in self._pack(texts, tokenizer):
             ids = np.frombuffer(packed, self.kind)
             gaps = np.flatnonzero(ids == self.gap[0]) * ids.itemsize
-            found += map(packed.__getitem__, map(slice, [0, *(gaps + ids.itemsize).tolist()], [*gaps.tolist(), len(packed)]))
-        for i, ids in zip(marked, alone):
-            found[i] = ids
-        return found
+            yield from map(packed.__getitem__, map(slice, [0, *(gaps + ids.itemsize).tolist()], [*gaps.tolist(), len(packed)]))
 
 
 def write_frames(out, documents: Iterable[tuple[int | None, bytes]], kind: str) -> tuple[int, int]:
@@ -169,7 +207,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
         files.create_dir(root, recursive=True)
 
         def documents() -> Iterator[tuple[int | None, bytes]]:
-            for batch in text_slices(batches, slice_bytes=1 << 20):
+            for batch in text_slices(batches, slice_bytes=4 << 20):
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                     yield doc_id, ids + end
 

@@ -180,6 +180,18 @@ def test_words_encoded_together_have_the_ids_of_whole_texts():
             assert np.frombuffer(packed, encode.kind).tolist() == encode.whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_that_differ_in_case_or_stops_are_encoded_once(monkeypatch):
+    encode = token_files.WordEncoder(jobs._tokenizer_file(None, "word_bpe_49k.json"))
+    encode(pa.array(["treeing . ,"]))
+    sent = []
+    monkeypatch.setattr(encode, "_pack", lambda texts, *more, pack=encode._pack: sent.extend(texts) or pack(texts, *more))
+    # Made-up words: capitals, stops after letters and marks, and letters that only join a mark when small.
+    texts = ["Treeing TREEING, treeing.", " it's. -. ... a.,b ,. \u00e9t\u00e9., \u00c9t\u00e9. \u00bboui\u00ab. 12. ", "W\u030a w\u030a. J\u030c,"]
+    for text in texts:
+        assert np.frombuffer(encode(pa.array([text]))[0], encode.kind).tolist() == encode.whole.encode(text, add_special_tokens=False).ids
+    assert not any("treeing" in text.lower() for text in sent)
+
+
 def colliding_words():
     """Two words of 1,024 letters that any polynomial hash modulo 2^64 takes for the same."""
     flips = [bin(i).count("1") % 2 for i in range(1024)]

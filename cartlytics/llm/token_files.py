@@ -38,8 +38,8 @@ from cartlytics.llm.texts import built_once, text_slices, utf8
 LEVEL = 3
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _NO_ID = np.iinfo(np.int64).min
-#: Words whose ids a Python worker keeps, and the longest of them in bytes.
-CACHED_WORDS = 2_000_000
+#: Bytes of words and their ids that a Python worker keeps (about two million words), and the longest such word in bytes.
+CACHED_BYTES = 64 << 20
 LONGEST_CACHED = 64
 #: Stands between words that are encoded together; its id separates their ids again.
 _GAP = "~"
@@ -58,6 +58,9 @@ class WordEncoder:
     small Latin letters, which normalising and splitting leave as they are, go
     to a copy of the tokenizer without these steps. Tokenizers of another make
     encode every text whole.
+
+    Words and ids are kept in Arrow arrays between calls: as Python objects
+    they would take about four times the memory.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -74,7 +77,18 @@ class WordEncoder:
         if self.by_word:
             plain = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, splits[1]]}
             self.plain = Tokenizer.from_str(json.dumps({**config, "normalizer": None, "pre_tokenizer": plain}))
-        self.words: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = self.ids = pa.array([], pa.large_binary())
+
+    def _known(self, words: pa.Array) -> pa.Array:
+        """The ids that are kept for each of some distinct words, null for other words."""
+        # Looks the kept words up among the given ones, since a hash table of these few is small.
+        found = pc.index_in(self.words, value_set=words)
+        kept = np.full(len(words), -1)
+        kept[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+        return self.ids.take(pa.array(kept, mask=kept < 0))
 
     def _pack(self, texts: list[str], tokenizer=None) -> list[bytes]:
         kind = "H" if self.kind == "<u2" else "I"
@@ -93,15 +107,16 @@ class WordEncoder:
         # Splits at space and \t \n \v \f \r; white space at an end of a text gives an empty word.
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = [word for word in distinct if word not in self.words]
-        self.words.update(zip(new, self._of_new(new)))
-        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary()).take(words.indices)
-        for word in new:
-            if len(word) > LONGEST_CACHED:
-                del self.words[word]
+        distinct = words.dictionary.cast(pa.large_binary())
+        if self.words.nbytes + self.ids.nbytes > CACHED_BYTES:
+            self._forget()
+        known = self._known(distinct)
+        new = distinct.filter(known.is_null())
+        new_ids = pa.array(self._of_new(new.to_pylist()), pa.large_binary())
+        ids = pc.replace_with_mask(known, known.is_null(), new_ids).take(words.indices)
+        short = pc.less_equal(pc.binary_length(new), LONGEST_CACHED)
+        self.words = pa.concat_arrays([self.words, new.filter(short)])
+        self.ids = pa.concat_arrays([self.ids, new_ids.filter(short)])
         _, offsets, joined = ids.buffers()
         ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()].tolist()
         packed = memoryview(joined or b"")
@@ -114,17 +129,18 @@ class WordEncoder:
         for word in words:
             stem = word.rstrip(b".,")
             if _PLAIN(stem):
+                plain.add(stem)
                 if stem is not word:
                     stopped.append((word, stem, word[len(stem):]))
-                if stem in self.words:
-                    found[stem] = self.words[stem]
-                else:
-                    plain.add(stem)
             elif _GAP.encode() in word:
                 found[word] = self._pack([word.decode()])[0]
             else:
                 others.append(word)
         others += {stops for _, _, stops in stopped}
+        stems = list({stem for _, stem, _ in stopped})
+        known = self._known(pa.array(stems, pa.large_binary())).to_pylist()
+        found.update((stem, ids) for stem, ids in zip(stems, known) if ids is not None)
+        plain -= found.keys()
         for tokenizer, part in ((self.plain, list(plain)), (self.whole, others)):
             found.update(zip(part, self._together(tokenizer, part)))
         for word, stem, stops in stopped:
@@ -210,6 +226,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
             for batch in text_slices(batches, slice_bytes=4 << 20):
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                     yield doc_id, ids + end
+                # The worker lives on for other jobs, and Arrow would keep the memory of freed arrays.
+                pa.default_memory_pool().release_unused()
 
         name = f"tokens-{number:06d}.zst"
         attempt = f"{root}/.{name}.{uuid.uuid4().hex}"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import os
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -192,6 +194,25 @@ def test_words_that_differ_in_case_or_stops_are_encoded_once(monkeypatch):
     assert not any("treeing" in text.lower() for text in sent)
 
 
+def test_words_kept_by_the_encoder_take_little_memory(monkeypatch):
+    encode = token_files.WordEncoder(jobs._tokenizer_file(None, "word_bpe_49k.json"))
+    # Made-up words, all different.
+    column = pa.array([" ".join(f"w{i * 7919:x}" for i in range(start, start + 1000)) for start in range(0, 40_000, 1000)])
+    gc.collect()
+    tracemalloc.start()
+    arrow = pa.total_allocated_bytes()
+    first = encode(column)
+    expected = encode._pack(column.to_pylist())
+    assert first == encode(column) == expected
+    del first, expected
+    gc.collect()
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 60 * 40_000
+    monkeypatch.setattr(token_files, "CACHED_BYTES", 0)
+    assert encode(column) == encode._pack(column.to_pylist())
+
+
 def colliding_words():
     """Two words of 1,024 letters that any polynomial hash modulo 2^64 takes for the same."""
     flips = [bin(i).count("1") % 2 for i in range(1024)]

@@ -35,16 +35,15 @@ def with_hour_folders(events: DataFrame) -> DataFrame:
 def write_event_archive(events: DataFrame, root: str) -> None:
     """Write events as gzip JSON lines by arrival hour, replacing the hours they cover.
 
-    Null fields are written as JSON null. Rows are range-partitioned on
-    arrival time before the write: each task covers a contiguous stretch of
-    time, so it writes into few hour folders, and a busy hour is split over
-    several tasks instead of landing in one. The row's position in the scan
-    breaks ties, so even many copies of one record can be split.
+    Null fields are written as JSON null. Rows are rebalanced by hour before
+    the write: an hour's rows meet in one task, so it gets few files, unless
+    they are many; adaptive execution then splits them over several tasks.
+    The events are read once, as no sample of arrival times is needed, and
+    travel without the names of their folders.
     """
-    write_hour_folders(with_hour_folders(events)
-                       .withColumn("_tie", F.monotonically_increasing_id())
-                       .repartitionByRange(F.col("arrival_ts"), F.col("_tie"))
-                       .drop("_tie"), root)
+    hour = F.floor(F.unix_seconds("arrival_ts") / 3600)
+    by_hour = events.select(*ARCHIVED_COLUMNS, hour.alias("_hour")).hint("rebalance", "_hour")
+    write_hour_folders(with_hour_folders(by_hour), root)
 
 
 def write_hour_folders(filed: DataFrame, root: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartlytics.operators.aggregates import cart_features, cart_summary
 from cartlytics.plans import loads
 from cartlytics.plans.common import archive_for
-from cartlytics.schemas import ARCHIVED_COLUMNS
+from cartlytics.schemas import ARCHIVED_COLUMNS, ARCHIVED_EVENT
 from cartlytics.session import local_path, write_text
 from cartlytics.sources import cart_table
 from cartlytics.sources.archive import read_event_archive, scan_day_slice, scan_delivery_slice, scan_hour_slice, write_event_archive
@@ -53,6 +53,38 @@ def test_archive_round_trip_and_hour_folders(spark):
     assert read_event_archive(spark, root).count() == 6
 
 
+def test_archive_write_reads_its_events_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    ev = spark.createDataFrame(spark.sparkContext.parallelize(ROWS, 3).map(counted), ARCHIVED_EVENT)
+    root = f"{folder()}/archive"
+    write_event_archive(ev, root)
+    assert read.value == len(ROWS)
+    assert read_event_archive(spark, root).count() == len(ROWS)
+
+
+def test_a_busy_hour_is_written_by_several_tasks(spark):
+    # Made-up events: copies of one record fill an hour, beside an hour with one row.
+    busy = spark.range(0, 40_000, 1, 8).select(
+        F.lit("login").alias("type"), F.col("id").alias("timestamp"), F.lit(7).alias("customer"), F.lit(1).cast("long").alias("cart"),
+        F.lit("0").alias("product"), F.lit(None).cast("string").alias("productlist"), F.lit(1).cast("long").alias("seq"),
+        F.when(F.col("id") == 0, F.lit(at(9))).otherwise(F.lit(at(10))).alias("arrival_ts"))
+    root, key = f"{folder()}/archive", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20k")
+    try:
+        write_event_archive(busy, root)
+    finally:
+        spark.conf.set(key, before)
+    assert len(glob.glob(f"{root}/year=*/month=*/day=*/hour=10/*.json.gz")) > 1
+    assert len(glob.glob(f"{root}/year=*/month=*/day=*/hour=09/*.json.gz")) == 1
+    assert spark_bag(read_event_archive(spark, root).select(*ARCHIVED_COLUMNS)) == spark_bag(busy)
+
+
 def test_hour_scan_prunes_other_folders(spark):
     root = f"{folder()}/archive"
     write_event_archive(events(spark, ROWS), root)

cart_recovery_list: share one scan and the cart shuffles between both sides

Symptom: the recovery list shuffled five times the size of its input.
Evidence: products left in carts and products bought later come from the same facts, but each side asked for other columns, so Spark scanned the events and shuffled them twice for either one: 450 MB written and 450 MB read for 0.09 GB of events, 14.4 million rows read, 634 CPU seconds a GB.
Fix: each product of a cart now keeps one state and one time, which both sides use, so Spark reuses the shuffle by cart; the rows in it are narrower too.
Effect: at 1 GB of input CPU 916 -> 669 s, shuffle 5.03 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.48 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 461 -> 470 MB; at 6 GB of input CPU 4290 -> 2708 s, shuffle 30.87 -> 17.91 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 2.89 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 910 -> 662 s, shuffle 4.78 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.57 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 470 -> 453 MB.

@@ -12,6 +12,8 @@ COMPANIONS = 10
 # Products of a basket that one row pairs with as many others. Larger baskets
 # are cut into such blocks, whose pairs are spread over tasks.
 BLOCK = 256
+# What became of a product in a cart. The largest state of its products tells whether a cart was bought.
+TAKEN_OUT, IN_CART, IN_PURCHASE = 0, 1, 2
 
 
 def bought_products(events: DataFrame) -> DataFrame:
@@ -60,24 +62,32 @@ def cart_recovery_list(events: DataFrame) -> DataFrame:
 
     Whether a product was bought later follows from the customer's latest
     purchase of it alone, so carts meet purchases on (customer, product) and an
-    account that very many people share is spread over its products.
+    account that very many people share is spread over its products. Each
+    product of a cart keeps one state and one time, which both sides need: so
+    they share one scan and the shuffles up to the carts.
     """
     pieces = (F.when(F.col("type").isin(ADDED, REMOVED), F.array(base10_long("product")))
               .when(is_type(BUY), F.transform(split_ids("productlist"), lambda p: base10_long(p))))
     time = F.col("timestamp")
+    bought = F.col("bought") == 1
     facts = (events.where(F.col("type").isNotNull() & F.col("cart").isNotNull())
              .select("cart", "type", "customer", "timestamp",
                      F.explode_outer(F.filter(pieces, lambda p: p.isNotNull())).alias("product"))
              .groupBy("cart", "product")
              .agg(F.max("customer").alias("customer"), F.max(is_type(BUY).cast("int")).alias("bought"),
-                  (F.count_if(is_type(ADDED)) - F.count_if(is_type(REMOVED))).alias("present"),
+                  F.sum(is_type(ADDED).cast("int") - is_type(REMOVED).cast("int")).alias("present"),
                   F.max(F.when(is_type(ADDED), time)).alias("last_added"),
-                  F.max(F.when(is_type(BUY), time)).alias("last_bought")))
+                  F.max(F.when(is_type(BUY), time)).alias("last_bought"))
+             .select("cart", "product", "customer",
+                     F.when(bought, IN_PURCHASE).when(F.col("present") > 0, IN_CART).otherwise(TAKEN_OUT).alias("state"),
+                     F.when(bought, F.col("last_bought")).when(F.col("present") > 0, F.col("last_added")).alias("time")))
     whole_cart = Window.partitionBy("cart")
-    facts = (facts.withColumns({"customer": F.max("customer").over(whole_cart), "bought": F.max("bought").over(whole_cart)})
+    facts = (facts.withColumns({"customer": F.max("customer").over(whole_cart), "cart_state": F.max("state").over(whole_cart)})
              .where(F.col("customer").isNotNull() & F.col("product").isNotNull()))
-    left = facts.where((F.col("bought") == 0) & (F.col("present") > 0)).select("customer", "product", "last_added")
-    since = facts.where(F.col("last_bought").isNotNull()).groupBy("customer", "product").agg(F.max("last_bought").alias("last_bought"))
+    left = (facts.where((F.col("cart_state") != IN_PURCHASE) & (F.col("state") == IN_CART))
+            .select("customer", "product", F.col("time").alias("last_added")))
+    since = (facts.where((F.col("state") == IN_PURCHASE) & F.col("time").isNotNull())
+             .groupBy("customer", "product").agg(F.max("time").alias("last_bought")))
     bought_since = F.coalesce(F.col("last_bought") > F.col("last_added"), F.lit(False))
     return (left.join(since, ["customer", "product"], "left").where(~bought_since)
             .groupBy("customer", "product")

@@ -20,6 +20,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Gzip files cannot be split, so a file is read by one task: capping records
 # per file keeps a busy hour readable in parallel.
 RECORDS_PER_FILE = 1_000_000
+# Hours are dealt to so many partitions at least. Each part of a split partition may
+# hold rows of all its hours and so write a file for each; with few hours in a
+# partition, mostly busy hours are split. Small partitions are merged again. With up
+# to 200 partitions, Spark's shuffle writes rows to files without gathering them in memory.
+HOUR_PARTITIONS = 200
 
 ARCHIVE_SCHEMA = T.StructType(ARCHIVED_EVENT.fields + [
     T.StructField(p, T.StringType()) for p in PARTITIONS])
@@ -42,7 +47,8 @@ def write_event_archive(events: DataFrame, root: str) -> None:
     travel without the names of their folders.
     """
     hour = F.floor(F.unix_seconds("arrival_ts") / 3600)
-    by_hour = events.select(*ARCHIVED_COLUMNS, hour.alias("_hour")).hint("rebalance", "_hour")
+    parts = max(HOUR_PARTITIONS, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_hour = events.select(*ARCHIVED_COLUMNS, hour.alias("_hour")).hint("rebalance", parts, "_hour")
     write_hour_folders(with_hour_folders(by_hour), root)
 
 

@@ -85,6 +85,24 @@ def test_a_busy_hour_is_written_by_several_tasks(spark):
     assert spark_bag(read_event_archive(spark, root).select(*ARCHIVED_COLUMNS)) == spark_bag(busy)
 
 
+def test_unordered_hours_get_one_file_each(spark):
+    # Made-up events: every input partition holds rows of all 200 hours.
+    hour = F.pmod(F.xxhash64("id"), F.lit(200))
+    mixed = spark.range(0, 20_000, 1, 8).select(
+        F.lit("login").alias("type"), F.col("id").alias("timestamp"), F.lit(7).alias("customer"), F.col("id").alias("cart"),
+        F.lit("0").alias("product"), F.lit("").alias("productlist"), F.col("id").alias("seq"),
+        F.timestamp_seconds(F.lit(1_704_067_200) + hour * 3600).alias("arrival_ts"))
+    root, key = f"{folder()}/archive", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "30k")
+    try:
+        write_event_archive(mixed, root)
+    finally:
+        spark.conf.set(key, before)
+    assert len(glob.glob(f"{root}/year=*/month=*/day=*/hour=*/*.json.gz")) == 200
+    assert read_event_archive(spark, root).count() == 20_000
+
+
 def test_hour_scan_prunes_other_folders(spark):
     root = f"{folder()}/archive"
     write_event_archive(events(spark, ROWS), root)
